@@ -19,14 +19,18 @@ from landfall.operators import mart as MT
 from landfall.operators import merge as M
 from landfall.operators import quality as Q
 from landfall.operators import reports as RP
+from landfall.plans import ingest as IN
 from landfall.plans import replay as RY
 from landfall.plans.deliveries import Delivery, Lake, plan
+from landfall.sinks import tables as ST
+from landfall.sinks.files import copy_deliveries
 from landfall.sinks.store import TableStore, run_folder
 from landfall.sources import datalines as DL
 from landfall.sources import descriptors as D
 from landfall.sources import landing as L
 from landfall.sources import registry as R
 from landfall.sources import tables as TB
+from landfall.streaming import landing as SL
 
 EQUIPMENT_KEY = "own_resource_uuid"
 EQUIPMENT_TOKEN = "EQPHYS"
@@ -501,3 +505,261 @@ def company_hierarchy_roots(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_company_groups(spark: SparkSession, root: str) -> DataFrame:
     companies = TB.read_table(spark, root, TB.COMPANIES)
     return GR.duplicate_groups(companies, run_folder(spark, "duplicates"))
+
+
+# -- gate runs, routing and ingestion ---------------------------------------------
+
+def gate_landing_zone(spark: SparkSession, root: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """The whole gate: per-file first failing stage and delivery verdict.
+
+    Also writes the stage report and copies every delivery to its area.
+    """
+    store = TableStore(spark, run_folder(spark, "gate"))
+    return IN.gate_landing_zone(Lake(spark, root), store, run_time)
+
+
+def gate_route(spark: SparkSession, root: str) -> DataFrame:
+    """Area of every landing delivery; its files are copied to that area."""
+    lake = Lake(spark, root)
+    routes = G.route(lake.landing_files, lake.gate)
+    target = f"{run_folder(spark, 'route')}/areas"
+    copy_deliveries(lake.landing_files, lake.file_lines, routes, target).write.format("noop").mode(
+        "overwrite").save()
+    return routes
+
+
+def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Load every ready delivery in order, with reports and profiles, then refresh the mart."""
+    return IN.ingest_batch(spark, root, TableStore(spark, run_folder(spark, "ingest")))
+
+
+def ingest_delivery(spark: SparkSession, root: str, app: str | None = None,
+                    delivery: str | None = None) -> DataFrame:
+    """Load one delivery alone (by default the first one a batch would load)."""
+    return IN.ingest_delivery(spark, root, TableStore(spark, run_folder(spark, "ingest-one")),
+                              app, delivery)
+
+
+def gate_then_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Gate the landing zone, then load only the good deliveries."""
+    return IN.gate_then_ingest(spark, root, TableStore(spark, run_folder(spark, "gate-ingest")),
+                               DEFAULT_RUN_TIME)
+
+
+def resume_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """A batch load stopped after half of its loads, then rerun to the end.
+
+    The rerun skips committed loads; the result equals one uninterrupted run.
+    """
+    store = TableStore(spark, run_folder(spark, "resume"))
+    lake = Lake(spark, root)
+    planned = plan(lake, L.delivery_discovery(lake.landing_files))
+    IN.ingest_batch(spark, root, store, max_loads=len(planned) // 2)
+    return IN.ingest_batch(spark, root, store)
+
+
+def mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every ASSETREF dimension from the stored tables and replace its table."""
+    store = TableStore(spark, run_folder(spark, "mart"))
+    return IN.refresh_mart(store, _stored(spark, root))
+
+
+def initial_load(spark: SparkSession, root: str) -> DataFrame:
+    """First good delivery of each table without a stored table, loaded whole."""
+    lake = Lake(spark, root)
+    deliveries = plan(lake, lake.good)
+    stored = {(TB.STORED_APP, token) for token in TB.STORED_TABLES}
+    firsts, seen = [], set()
+    for d in deliveries:
+        table = (d.app, d.table_name)
+        if d.table_name and table not in stored and table not in seen and d.columns:
+            seen.add(table)
+            firsts.append(d)
+    store = TableStore(spark, run_folder(spark, "initial"))
+    replay = RY.Replay(lake, store, firsts, {}, require_single_descriptor=False, require_key=False)
+    results = replay.run()
+    parts = None
+    for r in results:
+        if r.status != RY.LOADED:
+            continue
+        part = store.read(r.version_path).select(
+            F.lit(r.app).alias("app"), F.lit(r.table_name).alias("table_name"),
+            F.lit(r.delivery).alias("delivery"),
+            F.col(M.SOURCE_FILE).alias("file_id"), F.col(M.SOURCE_LINE).alias("line_no"),
+        )
+        parts = part if parts is None else parts.unionByName(part)
+    if parts is None:
+        return spark.createDataFrame(
+            [], "app string, table_name string, delivery string, file_id bigint, line_no int")
+    return parts
+
+
+# -- table sinks and sources -------------------------------------------------------
+
+def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """The stored locations table read with its declared schema."""
+    return ST.read_with_schema(spark, TB.table_path(root, TB.LOCATIONS), "parquet",
+                               TB.LOCATIONS_SCHEMA)
+
+
+def scan_orc(spark: SparkSession, root: str) -> DataFrame:
+    """An ORC copy of the stored companies table, read with its declared schema."""
+    path = f"{run_folder(spark, 'orc')}/companies"
+    ST.write_files(TB.read_table(spark, root, TB.COMPANIES), path, "orc")
+    return ST.read_with_schema(spark, path, "orc", TB.COMPANIES_SCHEMA)
+
+
+def sink_delimited(spark: SparkSession, root: str) -> DataFrame:
+    """The stored locations table written as ';'-separated text and read back."""
+    path = f"{run_folder(spark, 'delimited')}/locations"
+    locations = ST.read_with_schema(spark, TB.table_path(root, TB.LOCATIONS), "parquet",
+                                    TB.LOCATIONS_SCHEMA)
+    ST.write_delimited(locations, path)
+    return ST.read_lines(spark, path)
+
+
+def sink_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """The stored locations table saved as a Parquet table and read back."""
+    store = TableStore(spark, run_folder(spark, "sink-parquet"))
+    return store.replace(TB.read_table(spark, root, TB.LOCATIONS), "lake_copy", "locations")
+
+
+def sink_orc(spark: SparkSession, root: str) -> DataFrame:
+    """The stored asset_models table saved as an ORC table and read back."""
+    store = TableStore(spark, run_folder(spark, "sink-orc"))
+    return store.replace(TB.read_table(spark, root, TB.ASSET_MODELS), "lake_copy", "asset_models",
+                         fmt="orc")
+
+
+def table_replace(spark: SparkSession, root: str) -> DataFrame:
+    """assetref.dim_manufacturer replaced twice in a row; the table after the second."""
+    store = TableStore(spark, run_folder(spark, "replace"))
+    dim = MT.dim_manufacturer(TB.read_table(spark, root, TB.COMPANIES))
+    store.replace(dim, "assetref", "dim_manufacturer")
+    return store.replace(dim, "assetref", "dim_manufacturer")
+
+
+def _report_paths(replay: RY.Replay, results: list) -> list[tuple[str, str]]:
+    from landfall.sinks import reports as RPS
+
+    by_seq = {d.seq: d for d in replay.deliveries}
+    return [(r.delivery, RPS.report_folder(replay.store.folder, by_seq[r.seq]))
+            for r in results if r.status == RY.LOADED]
+
+
+def sink_report_text(spark: SparkSession, root: str) -> DataFrame:
+    """Text report of every equipment load of the replay, read back line by line."""
+    from landfall.sinks import reports as RPS
+
+    replay, results = _equipment_replay(spark, root, reports=True, name="report-text")
+    folders = spark.createDataFrame(
+        [(d, f"{folder}/{RPS.REPORT_FILE}") for d, folder in _report_paths(replay, results)],
+        "delivery string, path string")
+    if not folders.take(1):
+        return spark.createDataFrame([], "delivery string, line_no int, line string")
+    texts = spark.read.text([r["path"] for r in folders.collect()], wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"), "value")
+    named = texts.join(folders, F.col("file_path").endswith(F.col("path")))
+    lines = named.select("delivery", F.posexplode(F.split(F.regexp_replace("value", "\\n\\z", ""), "\\n")))
+    return lines.select("delivery", (F.col("pos") + 1).cast("int").alias("line_no"),
+                        F.col("col").alias("line"))
+
+
+def sink_profile_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Column profile of the table after every equipment load, read back from its CSV."""
+    from landfall.sinks import reports as RPS
+
+    replay, results = _equipment_replay(spark, root, reports=True, name="report-csv")
+    paths = [(d, f"{folder}/{RPS.PROFILE_FOLDER}/{RPS.PROFILE_FILE}")
+             for d, folder in _report_paths(replay, results)]
+    if not paths:
+        return spark.createDataFrame(
+            [], "delivery string, columnName string, amountOfItems bigint, tableName string")
+    folders = spark.createDataFrame(paths, "delivery string, path string")
+    csv = spark.read.csv([p for _, p in paths], header=True,
+                         schema="columnName string, amountOfItems bigint, tableName string").select(
+        "*", F.col("_metadata.file_path").alias("file_path"))
+    return csv.join(folders, F.col("file_path").endswith(F.col("path"))).select(
+        "delivery", "columnName", "amountOfItems", "tableName")
+
+
+# -- schema history ------------------------------------------------------------------
+
+def _delivery_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of each good delivery, with its table and position in its table's order."""
+    lake = Lake(spark, root)
+    deliveries = [d for d in plan(lake, lake.good) if d.table_name]
+    rows = []
+    for d in deliveries:
+        for ordinal, c in enumerate(d.columns, start=1):
+            rows.append((d.app, d.table_name, d.delivery, d.seq, ordinal, c.name, c.lake_type))
+    return spark.createDataFrame(rows, (
+        "app string, table_name string, delivery string, seq int, ordinal int, "
+        "column_name string, lake_type string"))
+
+
+def _consecutive(cols: DataFrame) -> DataFrame:
+    """Each delivery paired with the previous delivery of its table."""
+    deliveries = cols.select("app", "table_name", "delivery", "seq").distinct()
+    w = Window.partitionBy("app", "table_name").orderBy("seq")
+    return deliveries.select(
+        "app", "table_name", "delivery", F.lag("delivery").over(w).alias("previous")
+    ).filter(F.col("previous").isNotNull())
+
+
+def schema_evolution_log(spark: SparkSession, root: str) -> DataFrame:
+    """Columns each good delivery adds or drops against the previous one of its table."""
+    cols = _delivery_schemas(spark, root)
+    pairs = _consecutive(cols)
+    now = cols.select("app", "table_name", "delivery", "column_name").distinct()
+    before = cols.select("app", "table_name", F.col("delivery").alias("previous"),
+                         "column_name").distinct()
+    added = pairs.join(now, ["app", "table_name", "delivery"]).join(
+        before, ["app", "table_name", "previous", "column_name"], "left_anti")
+    dropped = pairs.join(before, ["app", "table_name", "previous"]).join(
+        now, ["app", "table_name", "delivery", "column_name"], "left_anti")
+    return added.select("app", "table_name", "delivery", "column_name",
+                        F.lit("added").alias("change")).unionByName(
+        dropped.select("app", "table_name", "delivery", "column_name",
+                       F.lit("dropped").alias("change")))
+
+
+def type_drift_log(spark: SparkSession, root: str) -> DataFrame:
+    """Columns whose lake type changes between consecutive good deliveries of a table."""
+    cols = _delivery_schemas(spark, root)
+    pairs = _consecutive(cols)
+    now = cols.groupBy("app", "table_name", "delivery", "column_name").agg(
+        F.min_by("lake_type", "ordinal").alias("new_type"))
+    before = cols.groupBy("app", "table_name", F.col("delivery").alias("previous"), "column_name").agg(
+        F.min_by("lake_type", "ordinal").alias("old_type"))
+    both = pairs.join(now, ["app", "table_name", "delivery"]).join(
+        before, ["app", "table_name", "previous", "column_name"])
+    return both.filter(~F.col("old_type").eqNullSafe(F.col("new_type"))).select(
+        "app", "table_name", "delivery", "column_name", "old_type", "new_type")
+
+
+# -- streaming -------------------------------------------------------------------------
+
+def stream_gate(spark: SparkSession, root: str) -> DataFrame:
+    """The gate run continuously over the arriving listing; final verdict per delivery."""
+    return SL.stream_gate(spark, root, run_folder(spark, "stream-gate"))
+
+
+def stream_action_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running action counts per delivery over the streamed lines."""
+    return SL.stream_action_counts(spark, root, run_folder(spark, "stream-counts"))
+
+
+def stream_arrivals_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Landing file arrivals and bytes per UTC hour over the streamed listing."""
+    return SL.stream_arrivals_hourly(spark, root, run_folder(spark, "stream-hourly"))
+
+
+def stream_late_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files arriving more than a day after their delivery's stamp."""
+    return SL.stream_late_files(spark, root, run_folder(spark, "stream-late"))
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries loaded continuously as they become ready; one row per committed load."""
+    return SL.stream_ingest(spark, root, run_folder(spark, "stream-ingest"))

@@ -23,9 +23,11 @@ from landfall.sources import tables as TB
 class Lake:
     """The input tables under one lake root, with the gate's verdicts."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, landing_files: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        if landing_files is not None:
+            self.__dict__["landing_files"] = landing_files
 
     def table(self, name: str) -> DataFrame:
         return TB.read_table(self.spark, self.root, name)

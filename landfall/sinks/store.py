@@ -65,6 +65,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
+    def is_dir(self, path: str) -> bool:
+        return bool(self._fs(path).getFileStatus(self._path(path)).isDirectory())
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small file atomically: write a hidden temporary, then rename."""
         target = self._path(path)
@@ -115,30 +118,35 @@ class TableStore:
         return (f"{self.folder}/tables/{db.lower()}/{table.lower()}/"
                 f"v{version:06d}-{uuid.uuid4().hex[:8]}")
 
-    def write(self, df: DataFrame, db: str, table: str, version: int) -> str:
+    def write(self, df: DataFrame, db: str, table: str, version: int, fmt: str = "parquet") -> str:
         """Write one immutable version of a table; returns its folder."""
         path = self.version_path(db, table, version)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").format(fmt).save(path)
         return path
 
     def read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
-    def publish(self, db: str, table: str, path: str, columns: list[str]) -> None:
-        """Create the database if absent and point ``db.table`` at a written version."""
+    def publish(self, db: str, table: str, path: str, columns: list[str],
+                fmt: str = "parquet") -> None:
+        """Create the database if absent and point ``db.table`` at a written version.
+
+        Repointing a view is a single catalog update, so readers see the old
+        version or the new one, never a mix.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db.lower()}`")
         cols = ", ".join(f"`{c}`" for c in columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW `{db.lower()}`.`{table.lower()}` AS "
-            f"SELECT {cols} FROM parquet.`{path}`"
+            f"SELECT {cols} FROM {fmt}.`{path}`"
         )
 
-    def replace(self, df: DataFrame, db: str, table: str) -> DataFrame:
+    def replace(self, df: DataFrame, db: str, table: str, fmt: str = "parquet") -> DataFrame:
         """Replace ``db.table`` whole with a query result and return the new table."""
         versions = self.fs.list_names(f"{self.folder}/tables/{db.lower()}/{table.lower()}")
         next_version = 1 + max((int(v[1:7]) for v in versions if v.startswith("v")), default=0)
-        path = self.write(df, db, table, next_version)
-        self.publish(db, table, path, df.columns)
+        path = self.write(df, db, table, next_version, fmt)
+        self.publish(db, table, path, df.columns, fmt)
         return self.spark.table(f"`{db.lower()}`.`{table.lower()}`")
 
     def record(self, name: str, payload: dict) -> None:
