@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import types as Y
 from landfall.sources import descriptors as D
+from landfall.sources import landing as L
 from landfall.sources import registry as R
 from landfall.sources.landing import LAKE, landing_only, with_path_parts
 
@@ -202,3 +203,122 @@ def stage_report(landing_files: DataFrame, file_lines: DataFrame, registry_lines
         F.coalesce(F.col("code"), F.lit("")).alias("error_code"),
         F.coalesce(F.col("commentary"), F.lit("")).alias("commentary"),
     )
+
+
+# Reference SQL (DuckDB) over the input tables, as views under their names.
+_ALLOWED_SQL = ", ".join(f"'{t}'" for t in Y.ALLOWED_SOURCE_TYPES)
+
+GATE_VIOLATIONS_SQL = f"""
+{L.LANDING_PARTS_SQL},
+{D.DESCRIPTOR_COLUMNS_SQL},
+files AS (SELECT * FROM landing WHERE zone = 'landing'),
+registered AS (
+    SELECT DISTINCT app AS r_app, string_split(line, ';')[1] AS token
+    FROM registry_lines WHERE registry = 'application' AND line_no <> 1
+),
+kinds AS (
+    SELECT app, delivery, bool_or(extension = 'des') AS has_des, bool_or(extension = 'dat') AS has_dat
+    FROM files GROUP BY app, delivery
+),
+refused AS (
+    SELECT DISTINCT f.app, f.delivery FROM scan s JOIN files f USING (file_id)
+    WHERE s.source_type IS NULL OR s.source_type NOT IN ({_ALLOWED_SQL})
+),
+violations AS (
+    SELECT file_id, 1 AS stage, 'xxx' AS error_code FROM files f
+    WHERE NOT EXISTS (SELECT 1 FROM registered r WHERE r.r_app = f.app AND strpos(f.file_name, '_') > 0
+                      AND r.token = string_split(f.file_name, '_')[2])
+    UNION ALL
+    SELECT file_id, 2, CASE WHEN has_dat AND NOT has_des THEN '110'
+                            WHEN has_des AND NOT has_dat THEN '111' ELSE '112' END
+    FROM files JOIN kinds USING (app, delivery) WHERE NOT (has_des AND has_dat)
+    UNION ALL
+    SELECT file_id, 3, '101' FROM files
+    WHERE file_name IN (SELECT file_name FROM landing WHERE zone = 'lake')
+    UNION ALL
+    SELECT file_id, 4, '100' FROM files JOIN refused USING (app, delivery)
+)"""
+
+GATE_FILE_NAMES_SQL = f"""
+WITH {GATE_VIOLATIONS_SQL}
+SELECT file_id, app, delivery, file_name, error_code
+FROM violations JOIN files USING (file_id) WHERE stage = 1
+"""
+
+GATE_FILE_PAIRS_SQL = f"""
+WITH {GATE_VIOLATIONS_SQL}
+SELECT file_id, app, delivery, error_code FROM violations JOIN files USING (file_id) WHERE stage = 2
+"""
+
+GATE_ALREADY_LOADED_SQL = f"""
+WITH {GATE_VIOLATIONS_SQL}
+SELECT file_id, app, delivery, file_name, error_code
+FROM violations JOIN files USING (file_id) WHERE stage = 3
+"""
+
+GATE_DESCRIPTOR_TYPES_SQL = f"""
+WITH {GATE_VIOLATIONS_SQL}
+SELECT file_id, app, delivery, error_code FROM violations JOIN files USING (file_id) WHERE stage = 4
+"""
+
+GATE_REGISTRY_TYPES_SQL = f"""
+SELECT DISTINCT app, string_split(line, ';')[3] AS source_type, '100' AS error_code
+FROM registry_lines
+WHERE registry = 'table' AND line_no <> 1 AND len(string_split(line, ';')) >= 3
+  AND string_split(line, ';')[3] NOT IN ({_ALLOWED_SQL})
+"""
+
+GATE_FILES_SQL = f"""
+{GATE_VIOLATIONS_SQL},
+firsts AS (
+    SELECT file_id, min(stage) AS failed_stage, arg_min(error_code, stage) AS error_code
+    FROM violations GROUP BY file_id
+),
+judged AS (
+    SELECT f.file_id, f.app, f.delivery, f.file_name, CAST(v.failed_stage AS INTEGER) AS failed_stage,
+           v.error_code
+    FROM files f LEFT JOIN firsts v USING (file_id)
+),
+gate AS (
+    SELECT *, bool_and(failed_stage IS NULL) OVER (PARTITION BY app, delivery) AS delivery_good
+    FROM judged
+)"""
+
+GATE_LANDING_ZONE_SQL = f"""
+WITH {GATE_FILES_SQL}
+SELECT file_id, app, delivery, file_name, failed_stage, error_code, delivery_good FROM gate
+"""
+
+GATE_ROUTE_SQL = f"""
+WITH {GATE_FILES_SQL}
+SELECT app, delivery, CASE WHEN bool_and(delivery_good) THEN 'good' ELSE 'bad' END AS area,
+       count(*) AS files
+FROM gate GROUP BY app, delivery
+"""
+
+GATE_STAGE_REPORT_SQL = f"""
+WITH {GATE_VIOLATIONS_SQL},
+deliveries AS (SELECT DISTINCT app, delivery FROM files),
+grid AS (SELECT app, delivery, s AS stage FROM deliveries, range(5) t(s)),
+file_stages AS (
+    SELECT f.app, f.delivery, v.stage, min(v.error_code) AS code,
+           substr(string_agg(DISTINCT f.file_name, ', ' ORDER BY f.file_name), 1, {MAX_COMMENTARY})
+               AS commentary
+    FROM violations v JOIN files f USING (file_id) GROUP BY ALL
+),
+registry AS (
+    SELECT app, '100' AS code,
+           substr(string_agg(DISTINCT source_type, ', ' ORDER BY source_type), 1, {MAX_COMMENTARY})
+               AS commentary
+    FROM ({GATE_REGISTRY_TYPES_SQL}) GROUP BY app
+),
+failures AS (
+    SELECT * FROM file_stages
+    UNION ALL
+    SELECT d.app, d.delivery, 0, r.code, r.commentary FROM deliveries d JOIN registry r USING (app)
+)
+SELECT '2026-01-01T00:00:00' AS report_date, g.app, g.delivery, CAST(g.stage AS INTEGER) AS stage,
+       CASE WHEN f.code IS NULL THEN 'OK' ELSE 'KO' END AS result,
+       coalesce(f.code, '') AS error_code, coalesce(f.commentary, '') AS commentary
+FROM grid g LEFT JOIN failures f USING (app, delivery, stage)
+"""

@@ -329,3 +329,98 @@ def dimensions(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name in CODE_DIMENSIONS:
         dims[name] = dim_code_label(code_lists, name)
     return dict(sorted(dims.items()))
+
+
+# Reference SQL (DuckDB) over the input tables, as views under their names.
+def _epoch_text_sql(col: str) -> str:
+    return f"strftime(make_timestamp(CAST({col} AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S')"
+
+
+def _lookup_sql(list_name: str, alias: str, code: str) -> str:
+    return (f"LEFT JOIN (SELECT id, sym FROM code_lists WHERE list_name = '{list_name}') {alias} "
+            f"ON {alias}.id = {code}")
+
+
+JOIN_REQUIRED_LOOKUP_SQL = """
+SELECT m.model_uuid, m.manufacturer_uuid, c.company_name AS manufacturer_name
+FROM asset_models m JOIN companies c ON m.manufacturer_uuid = c.company_uuid
+"""
+
+JOIN_OPTIONAL_LOOKUPS_SQL = f"""
+SELECT m.model_uuid, m.z_famille_hw, a.sym AS hw_family, m.class_id, b.sym AS class_name,
+       m.z_typologie, c.sym AS typology, m.z_val_obso, d.sym AS scoring
+FROM asset_models m
+{_lookup_sql('zfamillehw', 'a', 'm.z_famille_hw')}
+{_lookup_sql('caresourceclass', 'b', 'm.class_id')}
+{_lookup_sql('ztypologie', 'c', 'm.z_typologie')}
+{_lookup_sql('zvalobso', 'd', 'm.z_val_obso')}
+"""
+
+JOIN_FLAG_LOOKUPS_SQL = f"""
+SELECT m.model_uuid,
+       coalesce(a.id, 0) AS z_com_flag, coalesce(b.id, 0) AS z_cryptable,
+       coalesce(c.id, 0) AS z_inventoriable, coalesce(d.id, 0) AS z_lot,
+       coalesce(e.id, 0) AS z_prd_stock_sec
+FROM asset_models m
+{_lookup_sql('booltab', 'a', 'm.z_com_flag')}
+{_lookup_sql('booltab', 'b', 'm.z_cryptable')}
+{_lookup_sql('booltab', 'c', 'm.z_inventoriable')}
+{_lookup_sql('booltab', 'd', 'm.z_lot')}
+{_lookup_sql('booltab', 'e', 'm.z_prd_stock_sec')}
+"""
+
+CLASS_PATH_SPLIT_SQL = """
+SELECT id, sym,
+       CASE WHEN strpos(sym, '.') > 0 THEN string_split(sym, '.')[1] END AS class,
+       CASE WHEN strpos(sym, '.') > 0 THEN string_split(sym, '.')[-1] END AS category
+FROM code_lists WHERE list_name = 'caresourceclass'
+"""
+
+EPOCH_TO_DATETIME_SQL = (
+    "SELECT own_resource_uuid, "
+    + ", ".join(f"{_epoch_text_sql(c)} AS {c}" for c in EPOCH_COLUMNS)
+    + " FROM equipment"
+)
+
+DIM_CATALOG_SQL = f"""
+SELECT m.model_uuid AS id, c.company_name AS manufacturer_name, m.description, m.inactive,
+       m.name AS model_name, m.z_autre_code AS other_code, m.z_code AS code,
+       coalesce(f1.id, 0) AS marketed, coalesce(f2.id, 0) AS cryptable,
+       {_epoch_text_sql('m.z_date_maj_score')} AS score_modified_date,
+       hw.sym AS hw_family, coalesce(f3.id, 0) AS inventorible, coalesce(f4.id, 0) AS lot,
+       m.z_model_asset AS asset_model, coalesce(f5.id, 0) AS secondary_storage_product,
+       m.z_type_asset AS asset_type,
+       CASE WHEN strpos(cl.sym, '.') > 0 THEN string_split(cl.sym, '.')[-1] END AS category,
+       CASE WHEN strpos(cl.sym, '.') > 0 THEN string_split(cl.sym, '.')[1] END AS class,
+       ty.sym AS typology, sc.sym AS scoring, m.last_update_user,
+       {_epoch_text_sql('m.last_update_date')} AS last_update_datetime,
+       m.last_update_date AS last_update_epoch
+FROM asset_models m JOIN companies c ON m.manufacturer_uuid = c.company_uuid
+{_lookup_sql('booltab', 'f1', 'm.z_com_flag')}
+{_lookup_sql('booltab', 'f2', 'm.z_cryptable')}
+{_lookup_sql('booltab', 'f3', 'm.z_inventoriable')}
+{_lookup_sql('booltab', 'f4', 'm.z_lot')}
+{_lookup_sql('booltab', 'f5', 'm.z_prd_stock_sec')}
+{_lookup_sql('zfamillehw', 'hw', 'm.z_famille_hw')}
+{_lookup_sql('caresourceclass', 'cl', 'm.class_id')}
+{_lookup_sql('ztypologie', 'ty', 'm.z_typologie')}
+{_lookup_sql('zvalobso', 'sc', 'm.z_val_obso')}
+"""
+
+DIM_LOCATION_SQL = f"""
+SELECT l.location_uuid AS id, l.location_name, l.address_1, l.city, l.z_id_tririga, l.z_usage,
+       l.site_id, s.sym AS site, l.country AS country_id, c.sym AS country
+FROM locations l
+{_lookup_sql('casite', 's', 'l.site_id')}
+{_lookup_sql('cacountry', 'c', 'l.country')}
+"""
+
+DIM_MANUFACTURER_SQL = f"""
+SELECT company_uuid AS id, company_name FROM companies WHERE company_type = {MANUFACTURER_TYPE}
+"""
+
+DIM_CODE_LABELS_SQL = (
+    "SELECT d.dim_name, c.id, c.sym AS label FROM code_lists c JOIN (VALUES "
+    + ", ".join(f"('{k}', '{v}')" for k, v in CODE_DIMENSIONS.items())
+    + ") d(dim_name, list_name) USING (list_name)"
+)

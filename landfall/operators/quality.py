@@ -151,3 +151,32 @@ def late_deliveries(landing_files: DataFrame) -> DataFrame:
     return late.join(deliveries, ["app", "delivery"]).select(
         "app", "delivery", "arrived_at", F.col("newer_count").cast("bigint")
     )
+
+
+# Reference SQL (DuckDB) over the input tables, as views under their names.
+ORPHAN_MANUFACTURER_MODELS_SQL = """
+SELECT model_uuid, manufacturer_uuid, count(*) AS model_rows FROM asset_models m
+WHERE manufacturer_uuid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM companies c WHERE c.company_uuid = m.manufacturer_uuid)
+GROUP BY ALL
+"""
+
+DUPLICATE_STORED_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, k AS key, copies, versions FROM (
+        SELECT {key} AS k, count(*) AS copies FROM {table} WHERE {key} IS NOT NULL GROUP BY 1
+        HAVING count(*) > 1) JOIN (
+        SELECT {key} AS k, count(*) AS versions FROM (SELECT DISTINCT * FROM {table})
+        WHERE {key} IS NOT NULL GROUP BY 1) USING (k)"""
+    for table, key in STORED_KEYS.items()
+)
+
+LOOKUP_COVERAGE_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{col}' AS column_name, '{lst}' AS list_name,
+        count({col}) AS coded_rows,
+        count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN
+            (SELECT id FROM code_lists WHERE list_name = '{lst}')) AS unmatched_rows,
+        count(DISTINCT {col}) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN
+            (SELECT id FROM code_lists WHERE list_name = '{lst}')) AS distinct_unmatched
+        FROM {table}"""
+    for table, lookups in LOOKUP_COLUMNS.items() for col, lst in lookups.items()
+)

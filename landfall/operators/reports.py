@@ -33,3 +33,30 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
         part = profile_transpose(column_counts(df), name)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) over the input tables, as views under their names.
+MODEL_COLUMNS = [
+    "model_uuid", "manufacturer_uuid", "name", "description", "inactive", "z_code",
+    "z_autre_code", "z_com_flag", "z_cryptable", "z_inventoriable", "z_lot", "z_prd_stock_sec",
+    "z_famille_hw", "class_id", "z_typologie", "z_val_obso", "z_date_maj_score",
+    "z_model_asset", "z_type_asset", "last_update_user", "last_update_date",
+]
+
+COLUMN_COUNTS_SQL = (
+    "SELECT " + ", ".join(f"count({c}) AS {c}" for c in MODEL_COLUMNS) + " FROM asset_models"
+)
+
+PROFILE_TRANSPOSE_SQL = """
+SELECT 'equipment' AS tableName, name AS columnName, CAST(value AS BIGINT) AS amountOfItems
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM equipment) ON COLUMNS(*) INTO NAME name VALUE value)
+UNION ALL
+SELECT 'asset_models', name, CAST(value AS BIGINT)
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM asset_models) ON COLUMNS(*) INTO NAME name VALUE value)
+UNION ALL
+SELECT 'companies', name, CAST(value AS BIGINT)
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM companies) ON COLUMNS(*) INTO NAME name VALUE value)
+UNION ALL
+SELECT 'locations', name, CAST(value AS BIGINT)
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM locations) ON COLUMNS(*) INTO NAME name VALUE value)
+"""

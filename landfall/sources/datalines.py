@@ -219,3 +219,107 @@ def sample_lines(landing_files: DataFrame, file_lines: DataFrame, fraction: floa
     lines = file_lines.join(dat, "file_id", "left_semi")
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("file_id"), F.col("line_no")), F.lit(1 << 53)) / float(1 << 53)
     return lines.filter(u < F.lit(fraction)).select("file_id", "line_no", "line")
+
+
+# Reference SQL (DuckDB) over the input tables, as views under their names.
+def _good_lines_sql(latest_only: bool) -> str:
+    from landfall.operators.gate import GATE_FILES_SQL
+
+    dedupe = ("QUALIFY row_number() OVER (PARTITION BY f.path ORDER BY f.modified_at DESC, "
+              "f.file_id DESC) = 1") if latest_only else ""
+    return f"""
+{GATE_FILES_SQL},
+good AS (SELECT DISTINCT app, delivery FROM gate WHERE delivery_good),
+dat AS (
+    SELECT f.* FROM files f JOIN good USING (app, delivery) WHERE f.extension = 'dat' {dedupe}
+),
+lines AS (
+    SELECT d.app, d.delivery, l.file_id, l.line_no, regexp_replace(l.line, '\\r$', '') AS text
+    FROM file_lines l JOIN dat d USING (file_id)
+),
+split AS (SELECT *, string_split(text, ';') AS fields FROM lines),
+chosen_des AS (
+    SELECT f.app, f.delivery, f.file_id AS des_file_id FROM files f JOIN good USING (app, delivery)
+    WHERE f.extension = 'des'
+    QUALIFY row_number() OVER (PARTITION BY f.app, f.delivery
+                               ORDER BY f.modified_at DESC, f.file_id DESC) = 1
+),
+columns AS (
+    SELECT c.app, c.delivery, s.ordinal, s.column_name, m.lake_type
+    FROM chosen_des c JOIN scan s ON s.file_id = c.des_file_id
+    JOIN mapped m ON m.file_id = s.file_id AND m.ordinal = s.ordinal
+),
+layout AS (
+    SELECT app, delivery, count(*) AS column_count,
+           min(ordinal) FILTER (WHERE contains(lower(column_name), 'name')
+                                   OR contains(lower(column_name), 'id')) AS key_ordinal
+    FROM columns GROUP BY app, delivery
+)"""
+
+
+SCAN_DELIMITED_SQL = f"""
+WITH {_good_lines_sql(False)}
+SELECT s.file_id, s.line_no, s.delivery, nullif(s.fields[1], '\\N') AS action, c.ordinal,
+       c.column_name, nullif(s.fields[c.ordinal + 1], '\\N') AS value
+FROM split s JOIN columns c USING (app, delivery)
+"""
+
+ACTION_COUNTS_SQL = f"""
+WITH {_good_lines_sql(True)}
+SELECT app, delivery, count(*) AS rows_read,
+       count(*) FILTER (WHERE fields[1] = 'I') AS inserts,
+       count(*) FILTER (WHERE fields[1] = 'U') AS updates,
+       count(*) FILTER (WHERE fields[1] = 'D') AS deletes,
+       count(*) FILTER (WHERE fields[1] NOT IN ('I', 'U', 'D')) AS errors
+FROM split GROUP BY app, delivery
+"""
+
+DISTINCT_ROWS_SQL = f"""
+WITH {_good_lines_sql(False)}
+SELECT delivery, text AS line, count(*) AS copies FROM lines GROUP BY delivery, text
+"""
+
+UNKNOWN_ACTION_LINES_SQL = f"""
+WITH {_good_lines_sql(False)}
+SELECT file_id, line_no, delivery, nullif(fields[1], '\\N') AS action
+FROM split WHERE fields[1] NOT IN ('I', 'U', 'D')
+"""
+
+MALFORMED_DATA_LINES_SQL = f"""
+WITH {_good_lines_sql(False)}
+SELECT s.file_id, s.line_no, s.delivery, CAST(len(s.fields) AS INTEGER) AS field_count,
+       CAST(y.column_count + 1 AS INTEGER) AS expected_count
+FROM split s JOIN layout y USING (app, delivery)
+WHERE len(s.fields) <> y.column_count + 1
+"""
+
+REJECT_NULL_KEYS_SQL = f"""
+WITH {_good_lines_sql(False)}
+SELECT s.file_id, s.line_no, s.delivery, c.column_name AS key_column
+FROM split s JOIN layout y USING (app, delivery)
+JOIN columns c ON c.app = s.app AND c.delivery = s.delivery AND c.ordinal = y.key_ordinal
+WHERE nullif(s.fields[y.key_ordinal + 1], '\\N') IS NULL
+"""
+
+TYPE_CAST_FAILURES_SQL = f"""
+WITH {_good_lines_sql(False)},
+vals AS (
+    SELECT s.file_id, s.line_no, c.column_name, c.lake_type,
+           nullif(s.fields[c.ordinal + 1], '\\N') AS value
+    FROM split s JOIN columns c USING (app, delivery)
+    WHERE c.lake_type IN ('INT', 'SMALLINT', 'BIGINT', 'FLOAT', 'DOUBLE')
+),
+parsed AS (
+    SELECT *, regexp_extract(value, '^[ \\t\\n\\r\\f\\v]*([+-]?[0-9]+)[ \\t\\n\\r\\f\\v]*$', 1) AS int_text,
+           regexp_extract(value,
+               '^[ \\t\\n\\r\\f\\v]*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)[ \\t\\n\\r\\f\\v]*$', 1)
+               AS dec_text
+    FROM vals WHERE value IS NOT NULL AND value <> ''
+)
+SELECT file_id, line_no, column_name, lake_type, value FROM parsed
+WHERE CASE lake_type
+        WHEN 'INT' THEN int_text = '' OR TRY_CAST(int_text AS INTEGER) IS NULL
+        WHEN 'SMALLINT' THEN int_text = '' OR TRY_CAST(int_text AS SMALLINT) IS NULL
+        WHEN 'BIGINT' THEN int_text = '' OR TRY_CAST(int_text AS BIGINT) IS NULL
+        ELSE dec_text = '' END
+"""

@@ -109,3 +109,86 @@ def descriptor_distinct_types(scan: DataFrame) -> DataFrame:
         .groupBy("file_id", "source_type")
         .agg(F.count("*").alias("columns_using"))
     )
+
+
+# Reference SQL (DuckDB) over the input tables, as views under their names.
+DESCRIPTOR_COLUMNS_SQL = """
+des AS (
+    SELECT file_id, string_split(path, '/')[-2] AS delivery, string_split(path, '/')[-3] AS app
+    FROM landing_files
+    WHERE zone = 'landing'
+      AND regexp_extract(string_split(path, '/')[-1], '\\.([^.]*)$', 1) = 'des'
+),
+cleaned AS (
+    SELECT l.file_id, l.line_no,
+           regexp_replace(CASE WHEN l.line_no = 1 THEN regexp_replace(l.line, '^\\x{FEFF}', '')
+                               ELSE l.line END, '\\r$', '') AS text
+    FROM file_lines l JOIN des USING (file_id)
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS pos
+    FROM cleaned WHERE text <> ''
+),
+headers AS (
+    SELECT file_id, coalesce(list_position(string_split(text, ';'), 'DATA_TYPE'), 2) AS type_pos
+    FROM numbered WHERE pos = 1
+),
+scan AS (
+    SELECT n.file_id, d.delivery, d.app, CAST(n.pos - 1 AS INTEGER) AS ordinal,
+           string_split(n.text, ';')[1] AS column_name,
+           string_split(n.text, ';')[h.type_pos] AS source_type
+    FROM numbered n JOIN headers h USING (file_id) JOIN des d USING (file_id)
+    WHERE n.pos > 1
+),
+mapped AS (
+    SELECT *,
+           CASE WHEN source_type IN ('char', 'nchar', 'varchar', 'nvarchar', 'ntext', 'datetime',
+                                     'timestamp', 'image', 'binary', 'varbinary', 'text')
+                THEN 'STRING'
+                WHEN source_type = 'money' THEN 'DOUBLE'
+                ELSE upper(source_type) END AS lake_type
+    FROM scan
+)"""
+
+DESCRIPTOR_SCAN_SQL = f"""
+WITH {DESCRIPTOR_COLUMNS_SQL}
+SELECT file_id, delivery, ordinal, column_name, source_type FROM scan
+"""
+
+DESCRIPTOR_TYPE_MAPPING_SQL = f"""
+WITH {DESCRIPTOR_COLUMNS_SQL}
+SELECT file_id, ordinal, column_name, source_type, lake_type,
+       CASE lake_type WHEN 'STRING' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'INT' THEN 'int' WHEN 'SMALLINT' THEN 'smallint'
+                      WHEN 'FLOAT' THEN 'float' WHEN 'BIGINT' THEN 'bigint' END AS spark_type
+FROM mapped
+"""
+
+DESCRIPTOR_KEY_INFERENCE_SQL = f"""
+WITH {DESCRIPTOR_COLUMNS_SQL},
+keys AS (
+    SELECT file_id, arg_min(column_name, ordinal) AS key_column FROM scan
+    WHERE contains(lower(column_name), 'name') OR contains(lower(column_name), 'id')
+    GROUP BY file_id
+)
+SELECT des.file_id, des.delivery, keys.key_column FROM des LEFT JOIN keys USING (file_id)
+"""
+
+DESCRIPTOR_SCHEMA_SQL = f"""
+WITH {DESCRIPTOR_COLUMNS_SQL},
+texts AS (
+    SELECT file_id, CAST(count(*) AS INTEGER) AS column_count,
+           string_agg(column_name || ' ' || coalesce(lake_type, 'NULL'), ', ' ORDER BY ordinal)
+               AS schema_text
+    FROM mapped GROUP BY file_id
+)
+SELECT des.file_id, des.delivery, CAST(coalesce(column_count, 0) AS INTEGER) AS column_count,
+       coalesce(schema_text, '') AS schema_text
+FROM des LEFT JOIN texts USING (file_id)
+"""
+
+DESCRIPTOR_DISTINCT_TYPES_SQL = f"""
+WITH {DESCRIPTOR_COLUMNS_SQL}
+SELECT file_id, source_type, count(*) AS columns_using
+FROM scan WHERE source_type IS NOT NULL GROUP BY ALL
+"""

@@ -96,3 +96,56 @@ def source_file_name(landing_files: DataFrame, file_lines: DataFrame) -> DataFra
     return file_lines.select("file_id", "line_no").join(names, "file_id").select(
         "file_id", "line_no", "source_name"
     )
+
+
+# Reference SQL (DuckDB) over the input tables, as views under their names.
+LANDING_PARTS_SQL = """
+landing AS (
+    SELECT file_id, zone, path, length, modified_at,
+           string_split(path, '/')[-1] AS file_name,
+           string_split(path, '/')[-2] AS delivery,
+           string_split(path, '/')[-3] AS app,
+           regexp_extract(string_split(path, '/')[-1], '\\.([^.]*)$', 1) AS extension
+    FROM landing_files
+)"""
+
+FILE_MANIFEST_SQL = f"""
+WITH {LANDING_PARTS_SQL}
+SELECT file_id, zone, delivery, file_name, extension, length FROM landing
+"""
+
+DELIVERY_IDENTITY_SQL = f"""
+WITH {LANDING_PARTS_SQL},
+named AS (
+    SELECT *, replace(regexp_replace(file_name, '\\.[^.]*$', ''), '-', '') AS stem
+    FROM landing WHERE zone = 'landing'
+),
+tokens AS (SELECT *, string_split(stem, '_') AS t, strpos(stem, '_') > 0 AS has_sep FROM named)
+SELECT file_id, app, delivery, file_name, extension,
+       t[1] AS application,
+       CASE WHEN has_sep THEN t[2] END AS table_name,
+       CASE WHEN has_sep THEN t[3] END AS delivery_date,
+       CASE WHEN has_sep THEN t[4] END AS delivery_hour,
+       CASE WHEN has_sep THEN t[-1] END AS delivery_version
+FROM tokens
+"""
+
+DELIVERY_DISCOVERY_SQL = f"""
+WITH {LANDING_PARTS_SQL},
+latest AS (
+    SELECT * FROM landing WHERE zone = 'landing'
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) = 1
+)
+SELECT app, delivery, count(DISTINCT path) AS dat_files
+FROM latest WHERE extension = 'dat'
+GROUP BY app, delivery
+HAVING min(length) > 0
+"""
+
+SOURCE_FILE_NAME_SQL = f"""
+WITH {LANDING_PARTS_SQL}
+SELECT l.file_id, l.line_no,
+       replace(regexp_replace(f.file_name, '\\.[^.]*$', ''), '-', '') AS source_name
+FROM file_lines l JOIN landing f USING (file_id)
+WHERE f.zone = 'landing' AND f.extension = 'dat'
+"""

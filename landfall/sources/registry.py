@@ -36,3 +36,18 @@ def registry_types(registry_lines: DataFrame) -> DataFrame:
         .groupBy("app", T.field(fields, 2).alias("source_type"))
         .agg(F.count("*").alias("columns_declared"))
     )
+
+
+# Reference SQL (DuckDB) over the input tables, as views under their names.
+REGISTRY_TABLES_SQL = """
+SELECT app, string_split(line, ';')[1] AS table_token, count(*) AS listed
+FROM registry_lines WHERE registry = 'application' AND line_no <> 1
+GROUP BY ALL
+"""
+
+REGISTRY_TYPES_SQL = """
+SELECT app, string_split(line, ';')[3] AS source_type, count(*) AS columns_declared
+FROM registry_lines
+WHERE registry = 'table' AND line_no <> 1 AND len(string_split(line, ';')) >= 3
+GROUP BY ALL
+"""
