@@ -129,14 +129,31 @@ def survivors(rows: DataFrame, key: str, columns: list[FieldSpec], deletes_first
     return rows.selectExpr("*", rank).filter("_rank = 1").drop("_rank")
 
 
-def merge_batch(stored: DataFrame, batch: DataFrame, key: str, columns: list[FieldSpec]) -> DataFrame:
+def merge_batch(stored: DataFrame, batch: DataFrame, key: str, columns: list[FieldSpec],
+                split_touched: bool = False) -> DataFrame:
     """Apply a typed batch to stored rows: the new table, one row per key.
 
     Lines without a key must have been set aside. The result has the batch's
     columns followed by the lineage of each row (the line it came from, or the
     lineage it already had).
+
+    ``split_touched`` is for a table that already holds one row per key and a
+    batch small enough to broadcast (the caller checks its size): only rows
+    whose key the batch touches are ranked with the lines; every other row
+    goes to the output without being shuffled.
     """
-    rows = conform(stored, columns).unionByName(batch)
+    conformed = conform(stored, columns)
+    if split_touched:
+        k = Y.quote_ident(key)
+        keys = F.broadcast(batch.selectExpr(f"{k} AS _touched_key"))
+        on = F.col(k) == F.col("_touched_key")
+        untouched = conformed.join(keys, on, "left_anti")
+        touched = conformed.join(keys, on, "left_semi")
+        best = survivors(touched.unionByName(batch), key, columns, deletes_first=True)
+        kept = best.filter(f"NOT coalesce({ACTION} = 'D', false)")
+        out = [Y.quote_ident(c.name) for c in unique_columns(columns)] + LINEAGE
+        return untouched.selectExpr(*out).unionByName(kept.selectExpr(*out))
+    rows = conformed.unionByName(batch)
     best = survivors(rows, key, columns, deletes_first=True)
     kept = best.filter(f"NOT coalesce({ACTION} = 'D', false)")
     return kept.selectExpr(*[Y.quote_ident(c.name) for c in unique_columns(columns)], *LINEAGE)

@@ -65,6 +65,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
+    def size(self, path: str) -> int:
+        """Total bytes of the files under a path."""
+        return int(self._fs(path).getContentSummary(self._path(path)).getLength())
+
     def is_dir(self, path: str) -> bool:
         return bool(self._fs(path).getFileStatus(self._path(path)).isDirectory())
 
@@ -112,6 +116,7 @@ class TableStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.fs = FileSystem(spark)
+        self._databases: set[str] = set()
 
     def version_path(self, db: str, table: str, version: int) -> str:
         """A new folder for a version; each attempt gets its own, nothing is overwritten."""
@@ -134,7 +139,9 @@ class TableStore:
         Repointing a view is a single catalog update, so readers see the old
         version or the new one, never a mix.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db.lower()}`")
+        if db.lower() not in self._databases:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db.lower()}`")
+            self._databases.add(db.lower())
         cols = ", ".join(f"`{c}`" for c in columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW `{db.lower()}`.`{table.lower()}` AS "
