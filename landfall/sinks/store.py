@@ -139,15 +139,19 @@ class TableStore:
         Repointing a view is a single catalog update, so readers see the old
         version or the new one, never a mix.
         """
-        if db.lower() not in self._databases:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db.lower()}`")
-            self._databases.add(db.lower())
+        self.ensure_database(db)
         cols = ", ".join(f"`{c}`" for c in columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW `{db.lower()}`.`{table.lower()}` AS "
             f"SELECT {cols} FROM {fmt}.`{path}`"
         )
 
+    def ensure_database(self, db: str) -> None:
+        """Create the application's database if it does not exist yet."""
+        if db.lower() not in self._databases:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db.lower()}`")
+            self._databases.add(db.lower())
+
     def replace(self, df: DataFrame, db: str, table: str, fmt: str = "parquet") -> DataFrame:
         """Replace ``db.table`` whole with a query result and return the new table."""
         versions = self.fs.list_names(f"{self.folder}/tables/{db.lower()}/{table.lower()}")
