@@ -85,3 +85,13 @@ def test_table_as_of_matches_python_replay(spark, medium):
     got = {r["own_resource_uuid"]: (r["source_file_id"], r["source_line_no"])
            for r in jobs.table_as_of(spark, medium, "2025-07-01 00:00:00").collect()}
     assert got == want
+
+
+def test_ranking_only_touched_rows_gives_the_same_table(spark, medium, monkeypatch):
+    from landfall.plans import replay as RY
+
+    monkeypatch.setattr(RY, "MIN_SPLIT_TABLE_BYTES", 0)
+    want = replay(duck(medium))
+    got = {r["own_resource_uuid"]: (r["source_file_id"], r["source_line_no"])
+           for r in jobs.merge_changes(spark, medium).collect()}
+    assert got == want

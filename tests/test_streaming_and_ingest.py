@@ -63,3 +63,24 @@ def test_stream_ingest_loads_each_delivery_once(spark, small):
     loaded = jobs.stream_ingest(spark, small).collect()
     names = [(r["app"], r["delivery"]) for r in loaded]
     assert len(names) == len(set(names))
+
+
+def test_routing_copies_every_file_whole(spark, small, tmp_path):
+    from landfall.sinks.files import copy_deliveries
+    from landfall.sources.landing import landing_only, latest_per_path
+
+    lake = Lake(spark, small)
+    routes = G.route(lake.landing_files, lake.gate)
+    out = tmp_path / "areas"
+    copies = {r["target"]: r["lines"] for r in copy_deliveries(
+        lake.landing_files, lake.file_lines, routes, str(out)).collect()}
+    files = latest_per_path(landing_only(lake.landing_files)).join(routes, ["app", "delivery"])
+    expected = {f"{out}/{r['area']}/{r['app']}/{r['delivery']}/{r['file_name']}": r["file_id"]
+                for r in files.collect()}
+    assert set(copies) == set(expected)
+    for target, file_id in expected.items():
+        lines = [r["line"] for r in lake.file_lines.filter(F.col("file_id") == file_id)
+                 .orderBy("line_no").collect()]
+        with open(target, encoding="utf-8") as fh:
+            assert fh.read() == "".join(line + "\n" for line in lines)
+    assert not [p for p in out.rglob("*") if p.name.endswith(".partial")]
