@@ -81,6 +81,6 @@ def test_routing_copies_every_file_whole(spark, small, tmp_path):
     for target, file_id in expected.items():
         lines = [r["line"] for r in lake.file_lines.filter(F.col("file_id") == file_id)
                  .orderBy("line_no").collect()]
-        with open(target, encoding="utf-8") as fh:
+        with open(target, encoding="utf-8", newline="") as fh:
             assert fh.read() == "".join(line + "\n" for line in lines)
     assert not [p for p in out.rglob("*") if p.name.endswith(".partial")]
