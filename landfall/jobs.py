@@ -388,37 +388,51 @@ def key_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Per key and delivery touching it: deleted or the surviving line, with validity interval.
 
     A line always beats a stored row, so each delivery's outcome for a key is
-    decided by that delivery's own lines: one ranking per delivery, no replay.
+    decided by that delivery's own lines alone, and all deliveries are ranked
+    in one pass: every line carries an order key built from its own
+    descriptor's types, and one window per (key, delivery) picks the survivor.
     """
     lake = Lake(spark, root)
-    deliveries = plan(lake, lake.good_of(TB.STORED_APP, EQUIPMENT_TOKEN))
-    stamps = spark.createDataFrame(
-        [(d.delivery, d.date_token, d.hour_token, d.seq) for d in deliveries],
-        "delivery string, d string, h string, seq int",
-    ).select("delivery", "seq", TM.delivery_stamp(F.col("d"), F.col("h")).alias("valid_from"))
-    parts = None
+    good = lake.good_of(TB.STORED_APP, EQUIPMENT_TOKEN)
+    deliveries = plan(lake, good)
+    meta = []
     for d in deliveries:
-        if EQUIPMENT_KEY not in {c.name for c in d.columns}:
+        names = [c.name for c in d.columns]
+        if EQUIPMENT_KEY not in names:
             continue
-        batch = _typed_delivery(lake, d).filter(F.col(EQUIPMENT_KEY).isNotNull())
-        best = M.survivors(batch, EQUIPMENT_KEY, d.columns, deletes_first=True)
-        deleted = F.coalesce(F.col(M.ACTION) == F.lit("D"), F.lit(False))
-        part = best.select(
-            EQUIPMENT_KEY, F.lit(d.delivery).alias("delivery"),
-            F.when(deleted, F.lit("deleted")).otherwise(F.lit("written")).alias("outcome"),
-            F.when(~deleted, F.col(M.LINE_FILE)).alias("source_file_id"),
-            F.when(~deleted, F.col(M.LINE_NO)).alias("source_line_no"),
-        )
-        parts = part if parts is None else parts.unionByName(part)
-    if parts is None:
-        return spark.createDataFrame([], (
-            "own_resource_uuid string, delivery string, outcome string, source_file_id bigint, "
-            "source_line_no int, valid_from timestamp, valid_to timestamp"))
-    hist = parts.join(F.broadcast(stamps), "delivery")
-    w = Window.partitionBy(EQUIPMENT_KEY).orderBy("seq")
+        firsts = {}
+        for i, c in enumerate(d.columns, start=1):
+            firsts.setdefault(c.name, (i, c.lake_type))
+        meta.append((d.app, d.delivery, d.seq, names.index(EQUIPMENT_KEY) + 1,
+                     [o for o, _ in firsts.values()], [t for _, t in firsts.values()],
+                     d.date_token, d.hour_token))
+    schema = ("app string, delivery string, seq int, key_ordinal int, ords array<int>, "
+              "types array<string>, d string, h string")
+    info = spark.createDataFrame(meta, schema)
+    if len(meta) <= RY.MAX_BROADCAST_DELIVERIES:
+        info = F.broadcast(info)
+    lines = DL.split_lines(DL.raw_lines(lake.landing_files, lake.file_lines, good)).join(
+        info, ["app", "delivery"])
+    key = F.expr(f"nullif(get(fields, key_ordinal), {M.NULL_SQL})")
+    keyed = lines.withColumn(EQUIPMENT_KEY, key).filter(F.col(EQUIPMENT_KEY).isNotNull()).withColumn(
+        "_order", F.expr(M.order_key_sql("fields", "ords", "types")))
+    w = Window.partitionBy(EQUIPMENT_KEY, "seq").orderBy(
+        F.coalesce(F.col("action") == F.lit("D"), F.lit(False)).desc(),
+        F.col("action").desc_nulls_last(), F.col("_order").asc(),
+        F.col("file_id").asc(), F.col("line_no").asc())
+    best = keyed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    deleted = F.coalesce(F.col("action") == F.lit("D"), F.lit(False))
+    hist = best.select(
+        EQUIPMENT_KEY, "delivery", "seq",
+        F.when(deleted, F.lit("deleted")).otherwise(F.lit("written")).alias("outcome"),
+        F.when(~deleted, F.col("file_id")).cast("bigint").alias("source_file_id"),
+        F.when(~deleted, F.col("line_no")).cast("int").alias("source_line_no"),
+        TM.delivery_stamp(F.col("d"), F.col("h")).alias("valid_from"),
+    )
+    by_key = Window.partitionBy(EQUIPMENT_KEY).orderBy("seq")
     return hist.select(
         EQUIPMENT_KEY, "delivery", "outcome", "source_file_id", "source_line_no", "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
+        F.lead("valid_from").over(by_key).alias("valid_to"),
     )
 
 

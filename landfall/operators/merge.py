@@ -193,3 +193,33 @@ def initial_load(batch: DataFrame, columns: list[FieldSpec]) -> DataFrame:
     ``D`` lines, null keys and repeated lines are all kept.
     """
     return batch.select(*[F.col(f"`{c.name}`") for c in unique_columns(columns)], *LINEAGE)
+
+
+def order_key_sql(fields: str, ordinals: str, types: str) -> str:
+    """SQL for a line's value order key under its own descriptor's types.
+
+    ``ordinals`` and ``types`` are per-row arrays (the positions of the
+    descriptor's distinct column names and their lake types). Each element is
+    ``(is null, sortable text, number)``: integers become offset, zero-padded
+    text; FLOAT and DOUBLE compare as doubles; text compares as it is. Arrays
+    of such structs sort like the batch's columns compared one by one with
+    nulls last, so lines of many deliveries can share one ranking.
+    """
+    text = f"nullif(get({fields}, c.{ordinals}), {NULL_SQL})"
+    integer = f"regexp_extract({text}, r'{Y._INTEGER_TEXT}', 1)"
+    decimal = f"regexp_extract({text}, r'{Y._DECIMAL_TEXT}', 1)"
+    int_value = (f"CASE c.{types} WHEN 'INT' THEN try_cast({integer} AS INT) "
+                 f"WHEN 'SMALLINT' THEN try_cast({integer} AS SMALLINT) "
+                 f"WHEN 'BIGINT' THEN try_cast({integer} AS BIGINT) END")
+    num_value = (f"CASE c.{types} WHEN 'FLOAT' THEN CAST(try_cast({decimal} AS FLOAT) AS DOUBLE) "
+                 f"WHEN 'DOUBLE' THEN try_cast({decimal} AS DOUBLE) END")
+    is_int = f"c.{types} IN ('INT', 'SMALLINT', 'BIGINT')"
+    is_num = f"c.{types} IN ('FLOAT', 'DOUBLE')"
+    padded = (f"lpad(CAST(CAST({int_value} AS DECIMAL(20, 0)) + 9223372036854775808 AS STRING), "
+              f"20, '0')")
+    value_text = f"CASE WHEN {is_int} THEN {padded} WHEN {is_num} THEN NULL ELSE {text} END"
+    value_num = f"CASE WHEN {is_num} THEN {num_value} END"
+    is_null = (f"CASE WHEN {is_int} THEN {int_value} IS NULL WHEN {is_num} THEN {num_value} IS NULL "
+               f"ELSE {text} IS NULL END")
+    return (f"transform(arrays_zip({ordinals}, {types}), c -> named_struct("
+            f"'n', {is_null}, 's', {value_text}, 'd', {value_num}))")

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    # A scratch folder for this test session stands in for the cluster's shared folder.
     session = (
         SparkSession.builder.master("local[*]")
         .appName("landfall-tests")
