@@ -777,3 +777,45 @@ def stream_late_files(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries loaded continuously as they become ready; one row per committed load."""
     return SL.stream_ingest(spark, root, run_folder(spark, "stream-ingest"))
+
+
+# Reference SQL (DuckDB) over the input tables, as views under their names.
+def _initial_load_sql() -> str:
+    from landfall.operators.gate import GATE_FILES_SQL
+
+    stored = ", ".join(f"'{t}'" for t in TB.STORED_TABLES)
+    return f"""
+WITH {GATE_FILES_SQL},
+good AS (SELECT DISTINCT app, delivery FROM gate WHERE delivery_good),
+chosen AS (
+    SELECT f.app, f.delivery, f.file_name FROM files f JOIN good USING (app, delivery)
+    WHERE f.extension = 'des'
+    QUALIFY row_number() OVER (PARTITION BY f.app, f.delivery
+                               ORDER BY f.modified_at DESC, f.file_id DESC) = 1
+),
+named AS (
+    SELECT app, delivery,
+           string_split(replace(regexp_replace(file_name, '\\.[^.]*$', ''), '-', ''), '_') AS t,
+           strpos(file_name, '_') > 0 AS has_sep
+    FROM chosen
+),
+tables AS (
+    SELECT app, delivery, t[2] AS table_name,
+           try_strptime(CASE WHEN regexp_matches(t[3], '^[0-9]{{8}}$') THEN t[3] END, '%d%m%Y') AS d,
+           CASE WHEN regexp_matches(t[4], '^[0-9]{{1,18}}$') THEN CAST(t[4] AS BIGINT) END AS h,
+           CASE WHEN regexp_matches(t[-1], '^[0-9]{{1,18}}$') THEN CAST(t[-1] AS BIGINT) END AS v
+    FROM named WHERE has_sep AND t[2] IS NOT NULL
+      AND NOT (app = '{TB.STORED_APP}' AND t[2] IN ({stored}))
+),
+first_deliveries AS (
+    SELECT * FROM tables
+    QUALIFY row_number() OVER (PARTITION BY app, table_name
+                               ORDER BY d NULLS LAST, h NULLS LAST, v NULLS LAST, delivery) = 1
+)
+SELECT x.app, x.table_name, x.delivery, l.file_id, l.line_no
+FROM first_deliveries x JOIN files f ON f.app = x.app AND f.delivery = x.delivery AND f.extension = 'dat'
+JOIN file_lines l ON l.file_id = f.file_id
+"""
+
+
+INITIAL_LOAD_SQL = _initial_load_sql()

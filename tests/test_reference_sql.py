@@ -53,6 +53,7 @@ CASES = {
     "duplicate_stored_keys": (jobs.duplicate_stored_keys, quality.DUPLICATE_STORED_KEYS_SQL),
     "lookup_coverage": (jobs.lookup_coverage, quality.LOOKUP_COVERAGE_SQL),
     "column_counts": (jobs.column_counts, reports.COLUMN_COUNTS_SQL),
+    "initial_load": (jobs.initial_load, jobs.INITIAL_LOAD_SQL),
     "profile_transpose": (jobs.profile_transpose, reports.PROFILE_TRANSPOSE_SQL),
 }
 
