@@ -699,22 +699,24 @@ def sink_profile_csv(spark: SparkSession, root: str) -> DataFrame:
 
 # -- schema history ------------------------------------------------------------------
 
-def _delivery_schemas(spark: SparkSession, root: str) -> DataFrame:
-    """Columns of each good delivery, with its table and position in its table's order."""
+def _delivery_schemas(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Good deliveries in their table's order, and their columns with lake types."""
     lake = Lake(spark, root)
     deliveries = [d for d in plan(lake, lake.good) if d.table_name]
     rows = []
     for d in deliveries:
         for ordinal, c in enumerate(d.columns, start=1):
             rows.append((d.app, d.table_name, d.delivery, d.seq, ordinal, c.name, c.lake_type))
-    return spark.createDataFrame(rows, (
+    cols = spark.createDataFrame(rows, (
         "app string, table_name string, delivery string, seq int, ordinal int, "
         "column_name string, lake_type string"))
+    order = spark.createDataFrame([(d.app, d.table_name, d.delivery, d.seq) for d in deliveries],
+                                  "app string, table_name string, delivery string, seq int")
+    return order, cols
 
 
-def _consecutive(cols: DataFrame) -> DataFrame:
+def _consecutive(deliveries: DataFrame) -> DataFrame:
     """Each delivery paired with the previous delivery of its table."""
-    deliveries = cols.select("app", "table_name", "delivery", "seq").distinct()
     w = Window.partitionBy("app", "table_name").orderBy("seq")
     return deliveries.select(
         "app", "table_name", "delivery", F.lag("delivery").over(w).alias("previous")
@@ -723,8 +725,8 @@ def _consecutive(cols: DataFrame) -> DataFrame:
 
 def schema_evolution_log(spark: SparkSession, root: str) -> DataFrame:
     """Columns each good delivery adds or drops against the previous one of its table."""
-    cols = _delivery_schemas(spark, root)
-    pairs = _consecutive(cols)
+    order, cols = _delivery_schemas(spark, root)
+    pairs = _consecutive(order)
     now = cols.select("app", "table_name", "delivery", "column_name").distinct()
     before = cols.select("app", "table_name", F.col("delivery").alias("previous"),
                          "column_name").distinct()
@@ -740,8 +742,8 @@ def schema_evolution_log(spark: SparkSession, root: str) -> DataFrame:
 
 def type_drift_log(spark: SparkSession, root: str) -> DataFrame:
     """Columns whose lake type changes between consecutive good deliveries of a table."""
-    cols = _delivery_schemas(spark, root)
-    pairs = _consecutive(cols)
+    order, cols = _delivery_schemas(spark, root)
+    pairs = _consecutive(order)
     now = cols.groupBy("app", "table_name", "delivery", "column_name").agg(
         F.min_by("lake_type", "ordinal").alias("new_type"))
     before = cols.groupBy("app", "table_name", F.col("delivery").alias("previous"), "column_name").agg(
@@ -780,12 +782,12 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the input tables, as views under their names.
-def _initial_load_sql() -> str:
+def _good_tables_sql() -> str:
+    """CTEs: good deliveries with their descriptor's table token and order keys."""
     from landfall.operators.gate import GATE_FILES_SQL
 
-    stored = ", ".join(f"'{t}'" for t in TB.STORED_TABLES)
     return f"""
-WITH {GATE_FILES_SQL},
+{GATE_FILES_SQL},
 good AS (SELECT DISTINCT app, delivery FROM gate WHERE delivery_good),
 chosen AS (
     SELECT f.app, f.delivery, f.file_name FROM files f JOIN good USING (app, delivery)
@@ -805,12 +807,21 @@ tables AS (
            CASE WHEN regexp_matches(t[4], '^[0-9]{{1,18}}$') THEN CAST(t[4] AS BIGINT) END AS h,
            CASE WHEN regexp_matches(t[-1], '^[0-9]{{1,18}}$') THEN CAST(t[-1] AS BIGINT) END AS v
     FROM named WHERE has_sep AND t[2] IS NOT NULL
-      AND NOT (app = '{TB.STORED_APP}' AND t[2] IN ({stored}))
 ),
+ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY app, table_name
+                                 ORDER BY d NULLS LAST, h NULLS LAST, v NULLS LAST, delivery) AS pos
+    FROM tables
+)"""
+
+
+def _initial_load_sql() -> str:
+    stored = ", ".join(f"'{t}'" for t in TB.STORED_TABLES)
+    return f"""
+WITH {_good_tables_sql()},
 first_deliveries AS (
-    SELECT * FROM tables
-    QUALIFY row_number() OVER (PARTITION BY app, table_name
-                               ORDER BY d NULLS LAST, h NULLS LAST, v NULLS LAST, delivery) = 1
+    SELECT * FROM ordered
+    WHERE pos = 1 AND NOT (app = '{TB.STORED_APP}' AND table_name IN ({stored}))
 )
 SELECT x.app, x.table_name, x.delivery, l.file_id, l.line_no
 FROM first_deliveries x JOIN files f ON f.app = x.app AND f.delivery = x.delivery AND f.extension = 'dat'
@@ -819,3 +830,75 @@ JOIN file_lines l ON l.file_id = f.file_id
 
 
 INITIAL_LOAD_SQL = _initial_load_sql()
+
+
+def _schema_history_sql() -> str:
+    """CTEs: each good delivery's columns and its table's previous delivery.
+
+    The gate's CTEs already hold the descriptor catalog (``mapped``).
+    """
+    return f"""
+{_good_tables_sql()},
+chosen_ids AS (
+    SELECT f.app, f.delivery, f.file_id FROM files f JOIN good USING (app, delivery)
+    WHERE f.extension = 'des'
+    QUALIFY row_number() OVER (PARTITION BY f.app, f.delivery
+                               ORDER BY f.modified_at DESC, f.file_id DESC) = 1
+),
+delivery_columns AS (
+    SELECT c.app, c.delivery, m.column_name, m.ordinal, m.lake_type
+    FROM chosen_ids c JOIN mapped m ON m.file_id = c.file_id
+),
+pairs AS (
+    SELECT a.app, a.table_name, a.delivery, b.delivery AS previous
+    FROM ordered a JOIN ordered b
+      ON a.app = b.app AND a.table_name = b.table_name AND b.pos = a.pos - 1
+)"""
+
+
+SCHEMA_EVOLUTION_LOG_SQL = f"""
+WITH {_schema_history_sql()}
+SELECT p.app, p.table_name, p.delivery, n.column_name, 'added' AS change
+FROM pairs p JOIN (SELECT DISTINCT app, delivery, column_name FROM delivery_columns) n
+  ON n.app = p.app AND n.delivery = p.delivery
+WHERE NOT EXISTS (SELECT 1 FROM delivery_columns o WHERE o.app = p.app
+                  AND o.delivery = p.previous AND o.column_name = n.column_name)
+UNION ALL
+SELECT p.app, p.table_name, p.delivery, o.column_name, 'dropped'
+FROM pairs p JOIN (SELECT DISTINCT app, delivery, column_name FROM delivery_columns) o
+  ON o.app = p.app AND o.delivery = p.previous
+WHERE NOT EXISTS (SELECT 1 FROM delivery_columns n WHERE n.app = p.app
+                  AND n.delivery = p.delivery AND n.column_name = o.column_name)
+"""
+
+TYPE_DRIFT_LOG_SQL = f"""
+WITH {_schema_history_sql()},
+first_types AS (
+    SELECT app, delivery, column_name, arg_min(lake_type, ordinal) AS lake_type
+    FROM delivery_columns GROUP BY ALL
+)
+SELECT p.app, p.table_name, p.delivery, n.column_name, o.lake_type AS old_type,
+       n.lake_type AS new_type
+FROM pairs p
+JOIN first_types n ON n.app = p.app AND n.delivery = p.delivery
+JOIN first_types o ON o.app = p.app AND o.delivery = p.previous AND o.column_name = n.column_name
+WHERE o.lake_type IS DISTINCT FROM n.lake_type
+"""
+
+TOP_CHANGED_KEYS_SQL = f"""
+WITH {_schema_history_sql()},
+keyed AS (
+    SELECT l.file_id, l.line_no,
+           nullif(string_split(regexp_replace(l.line, '\\r$', ''), ';')[k.ordinal + 1], '\\N') AS k
+    FROM ordered x
+    JOIN (SELECT app, delivery, min(ordinal) AS ordinal FROM delivery_columns
+          WHERE column_name = 'own_resource_uuid' GROUP BY ALL) k USING (app, delivery)
+    JOIN files f ON f.app = x.app AND f.delivery = x.delivery AND f.extension = 'dat'
+    JOIN file_lines l ON l.file_id = f.file_id
+    WHERE x.app = '{TB.STORED_APP}' AND x.table_name = 'EQPHYS'
+)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, k) AS INTEGER) AS rank,
+       k AS own_resource_uuid, count(*) AS lines
+FROM keyed WHERE k IS NOT NULL GROUP BY k
+ORDER BY lines DESC, k LIMIT {TOP_KEYS}
+"""

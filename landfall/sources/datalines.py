@@ -323,3 +323,12 @@ WHERE CASE lake_type
         WHEN 'BIGINT' THEN int_text = '' OR TRY_CAST(int_text AS BIGINT) IS NULL
         ELSE dec_text = '' END
 """
+
+DISTINCT_KEYS_PER_DELIVERY_SQL = f"""
+WITH {_good_lines_sql(False)}
+SELECT s.app, s.delivery, CAST(count(DISTINCT nullif(s.fields[y.key_ordinal + 1], '\\N')) AS DOUBLE)
+           AS approx_keys
+FROM split s JOIN layout y USING (app, delivery)
+WHERE y.key_ordinal IS NOT NULL AND nullif(s.fields[y.key_ordinal + 1], '\\N') IS NOT NULL
+GROUP BY s.app, s.delivery
+"""

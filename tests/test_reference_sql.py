@@ -54,6 +54,11 @@ CASES = {
     "lookup_coverage": (jobs.lookup_coverage, quality.LOOKUP_COVERAGE_SQL),
     "column_counts": (jobs.column_counts, reports.COLUMN_COUNTS_SQL),
     "initial_load": (jobs.initial_load, jobs.INITIAL_LOAD_SQL),
+    "schema_evolution_log": (jobs.schema_evolution_log, jobs.SCHEMA_EVOLUTION_LOG_SQL),
+    "type_drift_log": (jobs.type_drift_log, jobs.TYPE_DRIFT_LOG_SQL),
+    "top_changed_keys": (jobs.top_changed_keys, jobs.TOP_CHANGED_KEYS_SQL),
+    "approx_distinct_keys_per_delivery": (jobs.approx_distinct_keys_per_delivery,
+                                          datalines.DISTINCT_KEYS_PER_DELIVERY_SQL),
     "profile_transpose": (jobs.profile_transpose, reports.PROFILE_TRANSPOSE_SQL),
 }
 
