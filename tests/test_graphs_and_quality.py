@@ -154,3 +154,20 @@ def test_top_and_heavy_keys(spark, medium):
              for r in jobs.approx_top_changed_keys(spark, medium).collect()}
     assert top[0]["own_resource_uuid"] in heavy
     assert heavy[top[0]["own_resource_uuid"]] == top[0]["lines"]
+
+
+def test_sample_is_seeded_and_near_one_percent(spark, data_dir):
+    from landfall.plans.deliveries import Lake
+    from landfall.sources import datalines as DL
+
+    lake = Lake(spark, f"{data_dir}/sf0.1")
+    population = lake.file_lines.join(DL.data_files(lake.landing_files).select("file_id"),
+                                      "file_id").count()
+    first = sorted(map(tuple, DL.sample_lines(lake.landing_files, lake.file_lines, 0.01, 7).collect()))
+    again = sorted(map(tuple, DL.sample_lines(lake.landing_files, lake.file_lines.repartition(5),
+                                              0.01, 7).collect()))
+    other = sorted(map(tuple, DL.sample_lines(lake.landing_files, lake.file_lines, 0.01, 8).collect()))
+    assert first == again
+    assert first != other
+    sd = (population * 0.01 * 0.99) ** 0.5
+    assert abs(len(first) - 0.01 * population) <= 4 * sd
