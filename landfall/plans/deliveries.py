@@ -16,6 +16,7 @@ from landfall.functions import time as TM
 from landfall.operators import gate as G
 from landfall.operators.merge import FieldSpec
 from landfall.sources import datalines as DL
+from landfall.sources import descriptors as D
 from landfall.sources import landing as L
 from landfall.sources import tables as TB
 
@@ -50,6 +51,11 @@ class Lake:
         because most jobs start from it (recomputed from its inputs if lost)."""
         return G.gate_files(self.landing_files, self.file_lines, self.registry_lines).cache()
 
+    @cached_property
+    def descriptors(self) -> DataFrame:
+        """Every descriptor's columns (listing-sized metadata), kept in memory."""
+        return D.descriptor_scan(self.landing_files, self.file_lines).cache()
+
     @cached_property
     def good(self) -> DataFrame:
         return G.good_deliveries(self.gate)
@@ -117,7 +123,8 @@ def plan(lake: Lake, deliveries: DataFrame) -> list[Delivery]:
         .join(des_paths, ["app", "delivery"], "left")
         .join(ident, ["app", "delivery"], "left")
     )
-    cols = DL.delivery_columns(lake.landing_files, lake.file_lines, deliveries).groupBy(
+    cols = DL.delivery_columns(lake.landing_files, lake.file_lines, deliveries,
+                               scan=lake.descriptors).groupBy(
         "app", "delivery"
     ).agg(F.array_sort(F.collect_list(F.struct("ordinal", "column_name", "lake_type"))).alias("cols"))
     meta = rows.join(cols, ["app", "delivery"], "left").select(

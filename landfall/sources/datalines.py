@@ -63,10 +63,16 @@ def delivery_descriptor(landing_files: DataFrame, deliveries: DataFrame | None =
 
 
 def delivery_columns(landing_files: DataFrame, file_lines: DataFrame,
-                     deliveries: DataFrame | None = None) -> DataFrame:
-    """Columns of each delivery's descriptor: ordinal, name, source and lake types."""
+                     deliveries: DataFrame | None = None,
+                     scan: DataFrame | None = None) -> DataFrame:
+    """Columns of each delivery's descriptor: ordinal, name, source and lake types.
+
+    ``scan`` is a descriptor catalog already at hand (``descriptor_scan``).
+    """
     des = delivery_descriptor(landing_files, deliveries)
-    scan = D.descriptor_type_mapping(D.descriptor_scan(landing_files, file_lines))
+    if scan is None:
+        scan = D.descriptor_scan(landing_files, file_lines)
+    scan = D.descriptor_type_mapping(scan)
     return des.join(scan.withColumnRenamed("file_id", "des_file_id"), "des_file_id").select(
         "app", "delivery", "des_file_id", "ordinal", "column_name", "source_type",
         "lake_type", "spark_type",
