@@ -3,9 +3,9 @@
 Documents with equal sets form one class at once. Classes that share a band of
 minima become candidates; a packed signature of the minima's low bits estimates
 their similarity by bit counts, and the full sets decide. A band's bucket is
-never compared pair by pair: its classes first meet its smallest member, and
-those not yet connected then meet in small groups that are dealt anew until
-nothing more connects.
+never compared pair by pair: its classes first meet its smallest member, then
+those not yet connected meet one drawn at random, and at last they meet in small
+groups that are dealt anew until nothing more connects.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ HASHES = BANDS * ROWS
 #: Estimates vary by 0.04 around the truth; candidates this far below are left out.
 MARGIN = 0.2
 #: Members of a bucket that meet in one small group.
-GROUP = 16
+GROUP = 6
 _TILE = 1 << 15
 
 
@@ -148,19 +148,30 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     turn = 0
     while largest:
         turn += 1
-        # Members of buckets that still hold several components meet in small groups.
+        # Only buckets that still hold several components have anything left to compare.
         placed = members.join(labels, "node", "left").select(
             "bucket", "node", "size", F.coalesce("component", "node").alias("component"))
         split = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        placed = written(placed.join(split.where("x != y").select("bucket"), "bucket").withColumn(
-            "part", F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("size") / GROUP))), "placed")
-        other = placed.select("bucket", "part", F.col("node").alias("b"), F.col("component").alias("component_b"))
-        pairs = placed.withColumnRenamed("node", "a").join(other, ["bucket", "part"]).where(
-            (F.col("a") > F.col("b")) & (F.col("component") != F.col("component_b"))).select("a", "b").distinct()
+        placed = written(placed.join(split.where("x != y").select("bucket"), "bucket"), "placed")
+        if turn == 1:
+            # A member drawn from each component meets one drawn from the whole bucket.
+            drawn = F.min_by("node", F.xxhash64("node", "bucket"))
+            left = placed.groupBy("bucket", "component").agg(drawn.alias("a"))
+            right = placed.groupBy("bucket").agg(drawn.alias("b"))
+            met = left.join(right, "bucket").where("a != b")
+        else:
+            # All members meet in small groups, dealt anew each turn.
+            left = placed.select("bucket", "component", F.col("node").alias("a"), F.pmod(
+                F.xxhash64("node", F.lit(turn)), F.ceil(F.col("size") / GROUP)).alias("part"))
+            right = left.withColumnsRenamed({"a": "b", "component": "other"})
+            met = left.join(right, ["bucket", "part"]).where("a > b and component != other")
+        pairs = met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         fresh = written(likely(pairs.join(tested, ["a", "b"], "left_anti")), "tested")
         more = written(confirm(fresh, texts, width, percent), "links")
         if not more.count():
-            break
+            if turn > 1:
+                break
+            continue
         tested, links = tested.unionByName(fresh), links.unionByName(more)
         labels = connected(links)
 
