@@ -11,18 +11,18 @@ end. Work is linear in the text, however long a word is.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from landfall.llm.words import slices
+from landfall.llm.words import encode_words, punctuated, slices
 
 SPACE = "▁"
 #: Encoded words that a Python worker remembers before it starts afresh.
@@ -62,7 +62,7 @@ class PieceModel:
         #: Marks that no piece holds right after a letter: tokens end before them.
         self.tail = "".join(c for c in ".,;:!?|\n" if c not in joined)
         self._pairs: dict[int, bool] = {}
-        self._words: dict[str, bytes] = {}
+        self._words: dict[int, bytes] = {}
 
     def _merge(self, text: str) -> list[str]:
         """Merge a short string pair by pair, best score first, then leftmost."""
@@ -118,29 +118,22 @@ class PieceModel:
             ids += self._run(text[start:])
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text between the begin and end ids, packed little-endian, 4 bytes each."""
-        begin, end = self.begin.to_bytes(4, "little"), self.end.to_bytes(4, "little")
-        if not text:
-            return begin + end
-        if text[0] == " " or "  " in text or SPACE in text:
-            # A piece holds spaces only at its start, so no merge crosses into a run of them.
-            marked = SPACE + text.replace(" ", SPACE)
-            words = [w[1:] for w in re.findall(f"{SPACE}+[^{SPACE}]*", marked)]
-        else:
-            words = text.split(" ")
-        table = self._words
-        if len(table) > REMEMBERED_WORDS:
-            table.clear()
-        for word in set(words).difference(table):
-            head = word.rstrip(self.tail)
-            if len(head) < len(word) and head[-1:].isalpha():
-                if head not in table:
-                    table[head] = self._word(SPACE + head)
-                table[word] = table[head] + self._word(word[len(head):])
-            else:
-                table[word] = self._word(SPACE + word)
-        return begin + b"".join(map(table.__getitem__, words)) + end
+    def _code(self, new: list[tuple[str, bool]]) -> list[bytes]:
+        """Packed ids of words with the spaces before them; a text's first word gets one more."""
+        return [self._word((SPACE if first else "") + word.replace(" ", SPACE)) for word, first in new]
+
+    def _starts(self, data: np.ndarray) -> np.ndarray:
+        """Spaces that follow no other, as pieces hold them only at their start, and where letters end."""
+        begins = data == 0x20
+        # The mark that stands for a space ends in 0x81.
+        begins[1:] &= (data[:-1] != 0x20) & (data[:-1] != 0x81)
+        return begins | punctuated(data, self.tail)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of whole texts between the begin and end ids, packed little-endian, 4 bytes each."""
+        begin, end = struct.pack("<I", self.begin), struct.pack("<I", self.end)
+        coded = encode_words(texts, self._starts, self._words, self._code, np.dtype("<u4"), REMEMBERED_WORDS)
+        return [begin + ids + end for ids in coded]
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids: begin and end ids vanish, and so does the space put in front."""
@@ -164,13 +157,13 @@ def model_path(folder: str | None = None) -> str:
 
 
 def _add(df: DataFrame, read: str, name: str, kind: T.DataType, arrow: pa.DataType, convert) -> DataFrame:
-    """Add a column (replacing one of that name) made from another by a function of its values."""
+    """Add a column (replacing one of that name) made from another by a function of its Arrow array."""
     kept = df.drop(name)
     names = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, read):
-            made = pa.array([convert(x) for x in batch.column(read).to_pylist()], arrow)
+            made = pa.array(convert(batch.column(read)), arrow)
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), made], [*names, name])
 
     return df.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(name, kind)]))
@@ -182,9 +175,9 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") ->
     Begin and end ids are included; a null or empty text has only these two.
     An existing column named like the new one is replaced.
     """
-    return _add(docs, text, ids, T.BinaryType(), pa.binary(), lambda x: load(path).encode(x))
+    return _add(docs, text, ids, T.BinaryType(), pa.binary(), lambda column: load(path).encode(column))
 
 
 def decode(encoded: DataFrame, path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the text that packed ids stand for; null ids give an empty text."""
-    return _add(encoded, ids, text, T.StringType(), pa.string(), lambda x: load(path).decode(x or b""))
+    return _add(encoded, ids, text, T.StringType(), pa.string(), lambda column: [load(path).decode(x or b"") for x in column.to_pylist()])

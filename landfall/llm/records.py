@@ -11,7 +11,6 @@ where each record is, so that a reader can take them in any order.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.scratch import written
-from landfall.llm.words import slices
+from landfall.llm.words import encode_words, punctuated, slices
 from landfall.sinks.store import run_folder
 
 REMEMBERED_WORDS = 400_000
@@ -42,7 +41,8 @@ class WordTokenizer:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
     Its split pattern starts a new token at every space before a visible
-    character, so the words cut there can be encoded one by one.
+    character and where a run of letters ends, so what is cut there can be
+    encoded piece by piece.
     """
 
     def __init__(self, path: str):
@@ -51,26 +51,45 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._words: dict[str, bytes] = {}
+        self._words: dict[int, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Packed ids of each whole text; a null has none."""
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
-        table, split = self._words, []
-        for text in texts:
-            # A mark before the first word tells it from words after a space.
-            words = ("\n" + (text or "")).split(" ")
-            if any(not w or w[0].isspace() for w in set(words[1:]).difference(table)):
-                words = re.split(r" (?=\S)", "\n" + text)
-            split.append(words)
-        fresh = list(set().union(*(w[1:] for w in split)).difference(table))
-        firsts = [w[0][1:] for w in split]
-        coded = self.tokenizer.encode_batch_fast([" " + w for w in fresh] + firsts, add_special_tokens=False)
-        packed = [np.array(c.ids, self.kind).tobytes() for c in coded]
-        table.update(zip(fresh, packed))
-        return [first + b"".join(map(table.__getitem__, words[1:]))
-                for first, words in zip(packed[len(fresh):], split)]
+        return encode_words(texts, self._starts, self._words,
+                            lambda new: self._lines([w for w, _ in new]), self.kind, REMEMBERED_WORDS)
+
+    @staticmethod
+    def _starts(data: np.ndarray) -> np.ndarray:
+        """Spaces before a character that is visible for sure, and where letters end or start a line."""
+        begins = data == 0x20
+        # White space beyond ASCII starts with one of the last four bytes.
+        blank = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+        begins[:-1] &= ~blank[data[1:]]
+        begins[-1:] = False
+        return begins | punctuated(data, ".,;:!?\n")
+
+    def _lines(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of short texts, many in one call.
+
+        A line feed between visible characters is a token of its own, so texts are
+        cut there and their distinct lines encoded as one text. Lines with other
+        white space or special tokens might join their neighbours and go alone.
+        """
+        joins = lambda line: line.split() == [line.removeprefix(" ")] and "<|" not in line
+        cut = [t.split("\n") for t in texts]
+        safe = [all(map(joins, lines)) for lines in cut]
+        distinct = list({line for lines, fine in zip(cut, safe) if fine for line in lines})
+        alone = [t for t, fine in zip(texts, safe) if not fine]
+        together, *others = self.tokenizer.encode_batch_fast(["\n".join(distinct), *alone], add_special_tokens=False)
+        ids = np.array(together.ids, self.kind)
+        feed = np.array(self.tokenizer.encode("\n").ids, self.kind)
+        ends = np.append(np.flatnonzero(ids == feed[0]), len(ids)).tolist()
+        packed, size = ids.tobytes(), self.kind.itemsize
+        coded = {line: packed[a * size:b * size]
+                 for line, a, b in zip(distinct, [0, *(e + 1 for e in ends)], ends)}
+        rest = iter(others)
+        return [feed.tobytes().join([coded[line] for line in lines]) if fine
+                else np.array(next(rest).ids, self.kind).tobytes() for lines, fine in zip(cut, safe)]
 
 
 @lru_cache(maxsize=2)
@@ -125,7 +144,7 @@ def write(docs: DataFrame, path: str, end_id: int = 0) -> DataFrame:
                 stream = store.open_output_stream(f"{base}/{name}")
             ids = batch.column("doc_id").fill_null(NO_DOC_ID).to_pylist()
             rows = []
-            for doc_id, packed in zip(ids, coder.encode(batch.column("text").to_pylist())):
+            for doc_id, packed in zip(ids, coder.encode(batch.column("text"))):
                 record = frame(struct.pack("<q", doc_id) + packed + end)
                 stream.write(record)
                 rows.append((at, len(record), len(packed) // coder.kind.itemsize + 1))

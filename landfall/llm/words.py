@@ -7,7 +7,7 @@ column is hashed in a few array passes and no word becomes a Python object.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ def _byte_values() -> tuple[np.ndarray, np.ndarray]:
 
 
 _VALUE, _SOLID = _byte_values()
+_EXACT = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+_FIRST = np.uint64(0xD1B54A32D192ED03)
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,15 +65,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each row's words begin (one more entry than rows)."""
-    data, offsets = text_buffer(texts)
-    first = _SOLID[data]
-    row_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
-    begins = first[row_starts]
-    first[1:] &= ~_SOLID[data[:-1]]
-    first[row_starts] = begins
-    starts = np.flatnonzero(first)
+def _hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of the bytes from each start to the next, each byte standing for a value."""
     hashes = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -80,9 +75,21 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         at = starts[i:j] - starts[i]
         place = np.arange(len(part)) - np.repeat(at, np.diff(np.append(at, len(part))))
         powers = np.multiply.accumulate(np.full(int(place.max()) + 1, _BASE))
-        hashes[i:j] = mix(np.add.reduceat(_VALUE[part] * powers[place], at))
+        hashes[i:j] = mix(np.add.reduceat(values[part] * powers[place], at))
         i = j
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each row's words begin (one more entry than rows)."""
+    data, offsets = text_buffer(texts)
+    first = _SOLID[data]
+    row_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
+    begins = first[row_starts]
+    first[1:] &= ~_SOLID[data[:-1]]
+    first[row_starts] = begins
+    starts = np.flatnonzero(first)
+    return _hashes(data, starts, _VALUE), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,3 +118,52 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
             sets.append(words[:0])
     ends = np.cumsum([0, *map(len, sets)])
     return np.concatenate([words[:0], *sets]), ends
+
+
+def punctuated(data: np.ndarray, marks: str) -> np.ndarray:
+    """Where a mark follows an ASCII letter, or an ASCII letter a lone line feed."""
+    letter, mark = np.zeros(256, bool), np.zeros(256, bool)
+    letter[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+    mark[list(marks.encode())] = True
+    found = np.zeros(len(data), bool)
+    found[1:] = mark[data[1:]] & letter[data[:-1]]
+    found[2:] |= letter[data[2:]] & (data[1:-1] == 0x0A) & (data[:-2] > 0x20) & (data[:-2] < 0x7F)
+    return found
+
+
+def encode_words(texts: pa.Array, starts: Callable[[np.ndarray], np.ndarray], table: dict[int, bytes],
+                 code: Callable[[list[tuple[str, bool]]], list[bytes]], kind: np.dtype,
+                 remembered: int) -> list[bytes]:
+    """Encode whole texts word by word, each distinct word once; packed ids for each text.
+
+    ``starts`` marks the bytes where words begin besides the start of a text; ids
+    must not depend on what is beyond. ``code`` gives the packed ids of new words,
+    each with whether it starts a text, and ``table`` remembers them by hash: at
+    least those of the last texts, and about ``remembered`` in all.
+    """
+    data, offsets = text_buffer(texts)
+    begins = starts(data)
+    rows = offsets[:-1][offsets[:-1] < offsets[1:]]
+    begins[rows] = True
+    at = np.flatnonzero(begins)
+    first = np.zeros(len(data), bool)
+    first[rows] = True
+    first = first[at]
+    keys, where, word = np.unique(_hashes(data, at, _EXACT) ^ (first * _FIRST), return_index=True, return_inverse=True)
+    keys, ends = keys.tolist(), np.append(at[1:], len(data))
+    fresh = [(k, i) for k, i in zip(keys, where.tolist()) if k not in table]
+    new = [(data[at[i]:ends[i]].tobytes().decode(), bool(first[i])) for _, i in fresh]
+    table.update(zip((k for k, _ in fresh), code(new)))
+    coded = [table[k] for k in keys]
+    if len(table) > remembered:
+        table.clear()
+        table.update(zip(keys, coded))
+    # Lay the words' ids out in the order of the texts.
+    sizes = np.array([len(c) for c in coded], np.int64) // kind.itemsize
+    begin = np.cumsum(sizes) - sizes
+    length = sizes[word]
+    stop = np.cumsum(length)
+    ids = np.frombuffer(b"".join(coded), kind)[np.repeat(begin[word] - stop + length, length) + np.arange(length.sum())]
+    bounds = np.append(0, stop)[np.searchsorted(at, offsets)] * kind.itemsize
+    packed = ids.tobytes()
+    return [packed[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
