@@ -35,7 +35,8 @@ BLOCK_BYTES = 16 << 20
 RUN = 256
 _BATCH = 2048
 _END = np.int64(0x5851F42D4C957F2D)
-_PRIOR = 20.0
+#: Words of usual taste that every state starts with.
+_PRIOR = 3000.0
 
 
 def encode(docs: DataFrame, learned: Column) -> DataFrame:
