@@ -28,7 +28,7 @@ def date_token(token: Column) -> Column:
 
 def number_token(token: Column) -> Column:
     """An all-digit token as a number for ordering, null otherwise."""
-    return F.when(token.rlike("^[0-9]{1,18}$"), token.cast("bigint"))
+    return F.when(token.rlike("^[0-9]{1,38}\\z"), token.cast("decimal(38,0)"))
 
 
 def hour_minutes(token: Column) -> Column:

@@ -39,10 +39,10 @@ DECIMAL_LAKE_TYPES = ("FLOAT", "DOUBLE")
 NUMERIC_LAKE_TYPES = INTEGER_LAKE_TYPES + DECIMAL_LAKE_TYPES
 
 # Optional ASCII blanks, optional sign, ASCII digits.
-_INTEGER_TEXT = r"^[ \t\n\r\f\x0B]*([+-]?[0-9]+)[ \t\n\r\f\x0B]*$"
+_INTEGER_TEXT = r"^[ \t\n\r\f\x0B]*([+-]?[0-9]+)[ \t\n\r\f\x0B]*\z"
 # Optional ASCII blanks, decimal notation with optional sign, point and exponent.
 _DECIMAL_TEXT = (
-    r"^[ \t\n\r\f\x0B]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\r\f\x0B]*$"
+    r"^[ \t\n\r\f\x0B]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\r\f\x0B]*\z"
 )
 
 

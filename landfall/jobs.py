@@ -151,7 +151,7 @@ def malformed_data_lines(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     bad = DL.malformed_lines(lake.landing_files, lake.file_lines, lake.good)
     path = f"{run_folder(spark, 'malformed')}/rejects/malformed_lines"
-    bad.select("file_id", "line_no", "delivery", F.col("text").alias("line")).write.parquet(path)
+    bad.select("file_id", "line_no", "delivery", "line").write.parquet(path)
     return bad.select("file_id", "line_no", "delivery", "field_count", "expected_count")
 
 
@@ -409,8 +409,6 @@ def key_version_history(spark: SparkSession, root: str) -> DataFrame:
     schema = ("app string, delivery string, seq int, key_ordinal int, ords array<int>, "
               "types array<string>, d string, h string")
     info = spark.createDataFrame(meta, schema)
-    if len(meta) <= RY.MAX_BROADCAST_DELIVERIES:
-        info = F.broadcast(info)
     lines = DL.split_lines(DL.raw_lines(lake.landing_files, lake.file_lines, good)).join(
         info, ["app", "delivery"])
     key = F.expr(f"nullif(get(fields, key_ordinal), {M.NULL_SQL})")
@@ -661,6 +659,11 @@ def _report_paths(replay: RY.Replay, results: list) -> list[tuple[str, str]]:
             for r in results if r.status == RY.LOADED]
 
 
+def _load_of(path: str):
+    """The part of a report file's path that names its application, table and delivery."""
+    return F.regexp_extract(path, r"/integration/([^/]+/[^/]+/[^/]+)/(columns_study/)?[^/]+$", 1)
+
+
 def sink_report_text(spark: SparkSession, root: str) -> DataFrame:
     """Text report of every equipment load of the replay, read back line by line."""
     from landfall.sinks import reports as RPS
@@ -673,7 +676,7 @@ def sink_report_text(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "delivery string, line_no int, line string")
     texts = spark.read.text([r["path"] for r in folders.collect()], wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"), "value")
-    named = texts.join(folders, F.col("file_path").endswith(F.col("path")))
+    named = texts.join(folders.withColumn("load", _load_of("path")), F.col("load") == _load_of("file_path"))
     lines = named.select("delivery", F.posexplode(F.split(F.regexp_replace("value", "\\n\\z", ""), "\\n")))
     return lines.select("delivery", (F.col("pos") + 1).cast("int").alias("line_no"),
                         F.col("col").alias("line"))
@@ -693,7 +696,7 @@ def sink_profile_csv(spark: SparkSession, root: str) -> DataFrame:
     csv = spark.read.csv([p for _, p in paths], header=True,
                          schema="columnName string, amountOfItems bigint, tableName string").select(
         "*", F.col("_metadata.file_path").alias("file_path"))
-    return csv.join(folders, F.col("file_path").endswith(F.col("path"))).select(
+    return csv.join(folders.withColumn("load", _load_of("path")), F.col("load") == _load_of("file_path")).select(
         "delivery", "columnName", "amountOfItems", "tableName")
 
 

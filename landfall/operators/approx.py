@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # relative standard error.
 HLL_LG_K = 14
 # Types the HLL sketch takes as they are; others are counted by their text.
-_HLL_TYPES = ("int", "bigint", "string", "binary")
+_HLL_TYPES = ("int", "bigint")
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -23,7 +23,10 @@ def column_distinct(df: DataFrame) -> DataFrame:
     """Estimated distinct non-null values of every column, one row per column."""
     def sketch_input(name: str, dtype: str):
         col = F.col(f"`{name}`")
-        return col if dtype in _HLL_TYPES else col.cast("string")
+        if dtype in ("float", "double"):
+            col = col + F.lit(0.0).cast(dtype)  # turns -0.0 into 0.0
+        # The sketch skips empty strings, so every text gets a character in front.
+        return col if dtype in _HLL_TYPES else F.concat(F.lit("="), col.cast("string"))
 
     wide = df.agg(*[
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c, t), HLL_LG_K)), F.lit(0))
@@ -52,9 +55,10 @@ def distinct_per_group(df: DataFrame, groups: list[str], value: str) -> DataFram
     """Distinct non-null values per group.
 
     Counted exactly with a two-phase distinct aggregate (partial per task,
-    then per (group, value)); small groups are therefore exact too.
+    then per (group, value)); small groups are therefore exact too, and a group
+    whose values are all null has zero.
     """
-    return df.filter(F.col(value).isNotNull()).groupBy(*groups).agg(
+    return df.groupBy(*groups).agg(
         F.countDistinct(value).cast("double").alias("approx_keys")
     )
 

@@ -70,86 +70,41 @@ EPOCH_COLUMNS = [
     "z_date_etape8", "z_date_etape9", "z_date_fin_amorti", "z_date_sortie_ierp",
 ]
 
-# The equipment dimension's 74 output columns, in order:
-# (output name, kind, equipment column). Kinds: "copy" the value, "date" the
-# epoch as text, "flag" the boolean-list value or 0, "code_id" / "label" the
-# id and label the code's list gives (null when the code matches nothing).
-EQUIPMENT_DIMENSION = [
-    ("ID", "copy", "own_resource_uuid"),
-    ("architecture", "copy", "z_architecture"),
-    ("Other_code", "copy", "z_autre_code"),
-    ("Management_Card_1", "copy", "z_carte_mngt1"),
-    ("Management_Card_2", "copy", "z_carte_mngt2"),
-    ("Equipment_Criticality", "copy", "z_criticite"),
-    ("First_Power_Up_Date", "date", "z_date_prem_tension"),
-    ("Last_Detected_Date", "date", "z_date_der_detect"),
-    ("Delivery_Date", "date", "z_date_livraison"),
-    ("Service_Delivery_Date", "date", "z_date_mes"),
-    ("Integration_and_Maintenance_Date", "date", "z_date_integ_maint"),
-    ("Send_for_Finance_Approval", "date", "z_date_etape1"),
-    ("Finance_Approval", "date", "z_date_etape2"),
-    ("Sent_to_CTI", "date", "z_date_etape3"),
-    ("Returned_from_CTI", "date", "z_date_etape4"),
-    ("Identify_Asset", "date", "z_date_etape5"),
-    ("Remove_Asset", "date", "z_date_etape6"),
-    ("Receipt_of_BSD_Reference", "date", "z_date_etape7"),
-    ("Send_to_Finance_for_Update", "date", "z_date_etape8"),
-    ("Out_of_Accounting_Book", "date", "z_date_etape9"),
-    ("Write_Off_Date", "date", "z_date_fin_amorti"),
-    ("dns_principal", "copy", "z_dns_principal"),
-    ("Project_Name", "copy", "z_nom_projet"),
-    ("Tracking_Number", "copy", "z_num_tracking"),
-    ("Inventory_Number", "copy", "z_num_inventaire"),
-    ("SMTB_Number", "copy", "z_num_smtb"),
-    ("BSD_Reference", "copy", "z_reference_bsd"),
-    ("Purchase_Order", "copy", "z_ref_commande"),
-    ("Palet_Reference", "copy", "z_reference_palette"),
-    ("Maintenance_Reference", "copy", "z_ref_maintenance"),
-    ("RMA_to_be_controlled", "flag", "z_a_controler_rma"),
-    ("To_be_saved", "flag", "z_a_sauvegarder"),
-    ("To_be_supervised", "flag", "z_a_superviser"),
-    ("Acs_authentication", "flag", "z_auth_acs"),
-    ("Simple_Hosting", "flag", "z_heberge_sec"),
-    ("inventoriable", "flag", "z_inventoriable"),
-    ("id_ferraillage", "code_id", "z_lot_ferraillage"),
-    ("lot", "label", "z_lot_ferraillage"),
-    ("id_line_bus_asso_user", "code_id", "z_metier_util_assoc"),
-    ("Line_Business_Associated_User", "label", "z_metier_util_assoc"),
-    ("id_meo", "code_id", "z_meo"),
-    ("meo", "label", "z_meo"),
-    ("Deploy_in_Production", "flag", "z_mise_en_production"),
-    ("id_nature_decom", "code_id", "z_nature_decom"),
-    ("Nature", "label", "z_nature_decom"),
-    ("id_operated_perimetre", "code_id", "z_perim_oper"),
-    ("Operated_Perimetre", "label", "z_perim_oper"),
-    ("id_owner_level_1", "code_id", "z_proprietaire_1"),
-    ("Owner_Level_1", "label", "z_proprietaire_1"),
-    ("id_owner_level_2", "code_id", "z_proprietaire_2"),
-    ("Owner_Level_2", "label", "z_proprietaire_2"),
-    ("id_validity_status", "code_id", "z_statut_validite"),
-    ("Validity_Status", "label", "z_statut_validite"),
-    ("id_usage_type", "code_id", "z_type_utilisation"),
-    ("Usage_Type", "label", "z_type_utilisation"),
-    ("id_maintenance_type", "code_id", "z_type_maintenance"),
-    ("Maintenance_Type", "label", "z_type_maintenance"),
-    ("purchase_order_line", "copy", "z_num_ligne_commande"),
-    ("service_life", "copy", "z_duree_amortissement"),
-    ("id_acquisition_mode", "code_id", "z_type_achat"),
-    ("acquisition_mode", "label", "z_type_achat"),
-    ("id_legal_entity", "code_id", "z_entite_juridique"),
-    ("legal_entity", "label", "z_entite_juridique"),
-    ("id_destination", "code_id", "z_destination"),
-    ("destination", "label", "z_destination"),
-    ("z_date_sortie_ierp", "date", "z_date_sortie_ierp"),
-    ("z_comment_sortie_ierp", "copy", "z_comment_sortie_ierp"),
-    ("code_projet", "copy", "z_code_projet"),
-    ("processor_frequency", "copy", "z_frequence_proc"),
-    ("memory", "copy", "z_memoire"),
-    ("Processor_model", "copy", "z_modele_proc"),
-    ("number_of_core_by_cpu", "copy", "z_nb_core_cpu"),
-    ("number_of_cpu", "copy", "z_nb_cpu"),
-    ("tpmc_mips", "copy", "z_tpmc_mips"),
-]
+# The equipment dimension's columns by how they are made, as output name -> equipment column.
+# Values taken over as they are:
+EQUIPMENT_VALUES = {
+    "equipment_uuid": "own_resource_uuid", "alternate_code": "z_autre_code", "criticality": "z_criticite",
+    "primary_dns_name": "z_dns_principal", "project": "z_nom_projet", "project_code": "z_code_projet",
+    "hardware_architecture": "z_architecture", "cpu_model": "z_modele_proc", "cpu_count": "z_nb_cpu",
+    "cores_per_cpu": "z_nb_core_cpu", "cpu_frequency": "z_frequence_proc", "memory_size": "z_memoire",
+    "processing_power": "z_tpmc_mips", "first_management_card": "z_carte_mngt1",
+    "second_management_card": "z_carte_mngt2", "inventory_no": "z_num_inventaire",
+    "tracking_no": "z_num_tracking", "smtb_no": "z_num_smtb", "bsd_no": "z_reference_bsd",
+    "pallet_no": "z_reference_palette", "maintenance_no": "z_ref_maintenance", "order_no": "z_ref_commande",
+    "order_line_no": "z_num_ligne_commande", "depreciation_period": "z_duree_amortissement",
+    "erp_exit_comment": "z_comment_sortie_ierp",
+}
+# Epochs as date text:
+EQUIPMENT_DATES = {
+    "delivered_at": "z_date_livraison", "powered_on_at": "z_date_prem_tension",
+    "in_service_at": "z_date_mes", "maintained_from": "z_date_integ_maint", "last_seen_at": "z_date_der_detect",
+    **{f"disposal_step_{n}_at": f"z_date_etape{n}" for n in range(1, 10)},
+    "depreciated_at": "z_date_fin_amorti", "erp_exit_at": "z_date_sortie_ierp",
+}
+# Value of the boolean list, or 0:
+EQUIPMENT_SWITCHES = {
+    "needs_return_check": "z_a_controler_rma", "needs_backup": "z_a_sauvegarder",
+    "needs_monitoring": "z_a_superviser", "uses_acs_login": "z_auth_acs", "is_hosted_only": "z_heberge_sec",
+    "is_inventoried": "z_inventoriable", "is_in_production": "z_mise_en_production",
+}
+# Codes: the id under ``<name>_id`` and the label under the name, null when the list lacks the code.
+EQUIPMENT_CODES = {
+    "scrap_batch": "z_lot_ferraillage", "disposal_kind": "z_nature_decom", "acquired_by": "z_type_achat",
+    "maintenance_plan": "z_type_maintenance", "used_for": "z_type_utilisation",
+    "validity": "z_statut_validite", "bound_for": "z_destination", "main_owner": "z_proprietaire_1",
+    "second_owner": "z_proprietaire_2", "company_entity": "z_entite_juridique",
+    "user_business": "z_metier_util_assoc", "operating_scope": "z_perim_oper", "works_by": "z_meo",
+}
 
 
 def code_list(code_lists: DataFrame, name: str) -> DataFrame:
@@ -163,7 +118,7 @@ def with_lookup(df: DataFrame, code_lists: DataFrame, code_col: str, list_name:
     lk = code_list(code_lists, list_name).select(
         F.col("id").alias(f"{prefix}_id"), F.col("sym").alias(f"{prefix}_sym")
     )
-    return df.join(F.broadcast(lk), F.col(f"`{code_col}`") == F.col(f"{prefix}_id"), "left")
+    return df.join(lk, F.col(f"`{code_col}`") == F.col(f"{prefix}_id"), "left")
 
 
 def flag_value(prefix: str) -> Column:
@@ -260,25 +215,17 @@ def dim_catalog(models: DataFrame, companies: DataFrame, code_lists: DataFrame)
 
 
 def dim_equipment(equipment: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Physical-equipment dimension: 74 named columns, date text, flags and labels."""
+    """Physical-equipment dimension: plain values, date text, flags, and code ids with labels."""
     df = equipment
     for col in EQUIPMENT_FLAGS:
         df = with_lookup(df, code_lists, col, BOOL_LIST, f"_f_{col}")
     for col, name in EQUIPMENT_LOOKUPS.items():
         df = with_lookup(df, code_lists, col, name, f"_l_{col}")
-    out = []
-    for name, kind, col in EQUIPMENT_DIMENSION:
-        if kind == "copy":
-            expr = F.col(col)
-        elif kind == "date":
-            expr = epoch_to_text(F.col(col))
-        elif kind == "flag":
-            expr = flag_value(f"_f_{col}")
-        elif kind == "code_id":
-            expr = F.col(f"_l_{col}_id")
-        else:
-            expr = F.col(f"_l_{col}_sym")
-        out.append(expr.alias(name))
+    out = [F.col(col).alias(name) for name, col in EQUIPMENT_VALUES.items()]
+    out += [epoch_to_text(F.col(col)).alias(name) for name, col in EQUIPMENT_DATES.items()]
+    out += [flag_value(f"_f_{col}").alias(name) for name, col in EQUIPMENT_SWITCHES.items()]
+    for name, col in EQUIPMENT_CODES.items():
+        out += [F.col(f"_l_{col}_id").alias(f"{name}_id"), F.col(f"_l_{col}_sym").alias(name)]
     return df.select(*out)
 
 
@@ -312,7 +259,7 @@ def dim_code_labels(code_lists: DataFrame) -> DataFrame:
     lists = code_lists.sparkSession.createDataFrame(
         list(CODE_DIMENSIONS.items()), "dim_name string, list_name string"
     )
-    return code_lists.join(F.broadcast(lists), "list_name").select(
+    return code_lists.join(lists, "list_name").select(
         "dim_name", "id", F.col("sym").alias("label")
     )
 

@@ -45,8 +45,8 @@ def lookup_coverage(tables: dict[str, DataFrame], code_lists: DataFrame) -> Data
         long = (
             df.select(*[F.col(c).cast("int") for c in cols])
             .unpivot([], cols, "column_name", "code")
-            .join(F.broadcast(mapping), "column_name")
-            .join(F.broadcast(ids), ["list_name", "code"], "left")
+            .join(mapping, "column_name")
+            .join(ids, ["list_name", "code"], "left")
         )
         unmatched = F.col("code").isNotNull() & F.col("_known").isNull()
         part = long.groupBy("column_name", "list_name").agg(

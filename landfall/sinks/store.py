@@ -16,14 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-WAREHOUSE_CONF = "spark.sql.warehouse.dir"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
-    Falls back to the context's checkpoint directory, then to the session's
-    warehouse folder (where managed tables live), when the setting is absent.
+    Falls back to the context's checkpoint directory when the setting is absent.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     if not folder:
@@ -31,8 +27,6 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         option = spark.sparkContext._jsc.sc().getCheckpointDir()
         folder = option.get() if option.isDefined() else None
-    if not folder:
-        folder = spark.conf.get(WAREHOUSE_CONF, None)
     if not folder:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
@@ -72,6 +66,14 @@ class FileSystem:
     def is_dir(self, path: str) -> bool:
         return bool(self._fs(path).getFileStatus(self._path(path)).isDirectory())
 
+    def replace_text(self, path: str, text: str) -> None:
+        """Write a small file, in place of one that an earlier attempt may have left."""
+        out = self._fs(path).create(self._path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small file atomically: write a hidden temporary, then rename."""
         target = self._path(path)

@@ -42,7 +42,7 @@ def raw_lines(landing_files: DataFrame, file_lines: DataFrame,
         "file_id", "app", "delivery", "path"
     )
     return file_lines.join(files, "file_id").select(
-        "app", "delivery", "file_id", "line_no", T.strip_cr(F.col("line")).alias("text")
+        "app", "delivery", "file_id", "line_no", T.strip_cr(F.col("line")).alias("text"), "line"
     )
 
 
@@ -130,7 +130,7 @@ def malformed_lines(landing_files: DataFrame, file_lines: DataFrame,
     )
     lines = raw_lines(landing_files, file_lines, deliveries)
     counted = lines.join(layout, ["app", "delivery"]).select(
-        "file_id", "line_no", "delivery", "text",
+        "file_id", "line_no", "delivery", "line",
         F.size(T.split_fields(F.col("text"))).cast("int").alias("field_count"),
         (F.col("column_count") + 1).cast("int").alias("expected_count"),
     )
