@@ -11,9 +11,10 @@ still applied. Per key, one row survives among the stored rows and the lines:
 4. then smaller values column by column in the batch's column order, nulls last;
 5. then the smaller (file id, line number).
 
-All of it is one window ranked per key and filtered to rank 1, which Spark
+The lines are ranked by one window per key and filtered to rank 1, which Spark
 plans with a partial group limit before the shuffle, so a key touched by a
-large share of the lines is reduced on the map side.
+large share of the lines is reduced on the map side. By rule 3 stored rows need
+no ranking against lines: those of touched keys are simply left out.
 """
 
 from __future__ import annotations
@@ -130,33 +131,27 @@ def survivors(rows: DataFrame, key: str, columns: list[FieldSpec], deletes_first
 
 
 def merge_batch(stored: DataFrame, batch: DataFrame, key: str, columns: list[FieldSpec],
-                split_touched: bool = False) -> DataFrame:
+                unique: bool = False) -> DataFrame:
     """Apply a typed batch to stored rows: the new table, one row per key.
 
     Lines without a key must have been set aside. The result has the batch's
     columns followed by the lineage of each row (the line it came from, or the
     lineage it already had).
 
-    ``split_touched`` is for a table that already holds one row per key and a
-    batch small enough to broadcast (the caller checks its size): only rows
-    whose key the batch touches are ranked with the lines; every other row
-    goes to the output without being shuffled.
+    A line always beats a stored row, so lines are ranked among themselves and
+    stored rows of the keys they touch drop out. ``unique`` says that no two
+    stored rows share a key; otherwise those are reduced to one first.
     """
-    conformed = conform(stored, columns)
-    if split_touched:
-        k = Y.quote_ident(key)
-        keys = F.broadcast(batch.selectExpr(f"{k} AS _touched_key"))
-        on = F.col(k) == F.col("_touched_key")
-        untouched = conformed.join(keys, on, "left_anti")
-        touched = conformed.join(keys, on, "left_semi")
-        best = survivors(touched.unionByName(batch), key, columns, deletes_first=True)
-        kept = best.filter(f"NOT coalesce({ACTION} = 'D', false)")
-        out = [Y.quote_ident(c.name) for c in unique_columns(columns)] + LINEAGE
-        return untouched.selectExpr(*out).unionByName(kept.selectExpr(*out))
-    rows = conformed.unionByName(batch)
-    best = survivors(rows, key, columns, deletes_first=True)
+    rows = conform(stored, columns)
+    if not unique:
+        rows = survivors(rows, key, columns, deletes_first=False)
+    k = Y.quote_ident(key)
+    out = [Y.quote_ident(c.name) for c in unique_columns(columns)] + LINEAGE
+    touched = batch.selectExpr(f"{k} AS _touched_key")
+    untouched = rows.join(touched, F.col(k) == F.col("_touched_key"), "left_anti")
+    best = survivors(batch, key, columns, deletes_first=True)
     kept = best.filter(f"NOT coalesce({ACTION} = 'D', false)")
-    return kept.selectExpr(*[Y.quote_ident(c.name) for c in unique_columns(columns)], *LINEAGE)
+    return untouched.selectExpr(*out).unionByName(kept.selectExpr(*out))
 
 
 def apply_deletes(stored: DataFrame, batch: DataFrame, key: str, columns: list[FieldSpec]) -> DataFrame:

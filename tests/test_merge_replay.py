@@ -87,11 +87,12 @@ def test_table_as_of_matches_python_replay(spark, medium):
     assert got == want
 
 
-def test_ranking_only_touched_rows_gives_the_same_table(spark, medium, monkeypatch):
-    from landfall.plans import replay as RY
-
-    monkeypatch.setattr(RY, "MIN_SPLIT_TABLE_BYTES", 0)
+def test_shuffled_keys_give_the_same_table_as_broadcast_ones(spark, medium):
     want = replay(duck(medium))
-    got = {r["own_resource_uuid"]: (r["source_file_id"], r["source_line_no"])
-           for r in jobs.merge_changes(spark, medium).collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {r["own_resource_uuid"]: (r["source_file_id"], r["source_line_no"])
+               for r in jobs.merge_changes(spark, medium).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert got == want

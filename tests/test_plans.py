@@ -14,7 +14,7 @@ def _plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_merge_is_one_shuffle_with_a_map_side_group_limit(spark, small, tmp_path):
+def test_merge_shuffles_only_the_lines_once_keys_are_unique(spark, small, tmp_path):
     lake = Lake(spark, small)
     deliveries = plan(lake, lake.good_of("ASSETREF", "EQPHYS"))
     store = TableStore(spark, str(tmp_path / "store"))
@@ -22,12 +22,16 @@ def test_merge_is_one_shuffle_with_a_map_side_group_limit(spark, small, tmp_path
     replay = RY.Replay(lake, store, deliveries, {("ASSETREF", "EQPHYS"): stored},
                        key="own_resource_uuid", require_single_descriptor=False)
     staged = replay.staged()
-    merged = replay.apply(stored, replay.batch(staged, deliveries[0]), deliveries[0])
-    text = _plan_text(merged)
+    batch = replay.batch(staged, deliveries[0])
+    first = _plan_text(replay.apply(stored, batch, deliveries[0]))
+    assert first.count("WindowGroupLimit") >= 4  # lines and stored rows, before and after the shuffle
+    assert first.count("Exchange hashpartitioning") == 2
+    text = _plan_text(replay.apply(stored, batch, deliveries[0], "own_resource_uuid"))
     assert text.count("WindowGroupLimit") >= 2  # partial before the shuffle, final after
     assert text.count("Exchange hashpartitioning") == 1
+    assert "BroadcastHashJoin" in text
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
-    assert "PartitionFilters: [isnotnull(seq" in text  # reads one delivery's raw lines only
+    assert all(f"/seq={deliveries[0].seq}/" in f for f in batch.inputFiles())  # one delivery's lines only
 
 
 def test_mart_lookups_are_broadcast(spark, small):
