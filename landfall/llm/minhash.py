@@ -4,8 +4,10 @@ Documents with equal sets form one class at once. Classes that share a band of
 minima become candidates; a packed signature of the minima's low bits estimates
 their similarity by bit counts, and the full sets decide. A band's bucket is
 never compared pair by pair: its classes first meet its smallest member, then
-those not yet connected meet one drawn at random, and at last they meet in small
-groups that are dealt anew until nothing more connects.
+those not yet connected meet one drawn at random. Buckets that still hold several
+components are split by a second band, which unlike texts rarely share too, and
+their members meet in small groups, by another band each turn until nothing more
+connects.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ BANDS, ROWS, BITS = 32, 4, 2
 HASHES = BANDS * ROWS
 #: Estimates vary by 0.04 around the truth; candidates this far below are left out.
 MARGIN = 0.2
-#: Members of a bucket that meet in one small group.
+#: Members of a split bucket that meet in one small group.
 GROUP = 6
 _TILE = 1 << 15
 
@@ -127,7 +129,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
             F.min("doc_id").alias("node"), F.first("signature").alias("signature"),
             F.first("bands").alias("bands")), "classes")
 
-    banded = classes.select("node", F.explode("bands").alias("bucket"))
+    banded = classes.select("node", F.posexplode("bands").alias("band", "bucket"))
     heads = written(banded.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size"))
                     .where("size > 1"), "heads")
     members = written(banded.join(heads, "bucket"), "members")
@@ -150,7 +152,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
         turn += 1
         # Only buckets that still hold several components have anything left to compare.
         placed = members.join(labels, "node", "left").select(
-            "bucket", "node", "size", F.coalesce("component", "node").alias("component"))
+            "bucket", "band", "node", F.coalesce("component", "node").alias("component"))
         split = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
         placed = written(placed.join(split.where("x != y").select("bucket"), "bucket"), "placed")
         if turn == 1:
@@ -160,11 +162,17 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
             right = placed.groupBy("bucket").agg(drawn.alias("b"))
             met = left.join(right, "bucket").where("a != b")
         else:
-            # All members meet in small groups, dealt anew each turn.
-            left = placed.select("bucket", "component", F.col("node").alias("a"), F.pmod(
+            # Members that also agree in the band some places on meet in small groups.
+            step = (turn - 2) % (BANDS // 2) + 1
+            split_by = placed.join(classes.select("node", "bands"), "node").select(
+                "bucket", "node", "component", F.get("bands", (F.col("band") + step) % BANDS).alias("second"))
+            finer = ["bucket", "second"]
+            sizes = split_by.groupBy(*finer).agg(
+                F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
+            left = split_by.join(sizes.where("x != y"), finer).select(*finer, "component", F.col("node").alias("a"), F.pmod(
                 F.xxhash64("node", F.lit(turn)), F.ceil(F.col("size") / GROUP)).alias("part"))
             right = left.withColumnsRenamed({"a": "b", "component": "other"})
-            met = left.join(right, ["bucket", "part"]).where("a > b and component != other")
+            met = left.join(right, [*finer, "part"]).where("a > b and component != other")
         pairs = met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         fresh = written(likely(pairs.join(tested, ["a", "b"], "left_anti")), "tested")
         more = written(confirm(fresh, texts, width, percent), "links")
