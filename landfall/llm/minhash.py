@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.components import connected
+from landfall.llm.components import connected, extended
 from landfall.llm.scratch import written
 from landfall.llm.words import mix, shingle_sets, slices
 
@@ -144,17 +144,17 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
         members.select("node").distinct(), "node", "left_semi"), "texts")
     first = members.where("node != head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
     tested = written(likely(first), "tested")
-    links = written(confirm(tested, texts, width, percent), "links")
-    largest = heads.agg(F.max("size")).first()[0] or 0
-    labels = connected(links)
+    labels = connected(confirm(tested, texts, width, percent))
     turn = 0
-    while largest:
+    while True:
         turn += 1
         # Only buckets that still hold several components have anything left to compare.
         placed = members.join(labels, "node", "left").select(
             "bucket", "band", "node", F.coalesce("component", "node").alias("component"))
         split = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
         placed = written(placed.join(split.where("x != y").select("bucket"), "bucket"), "placed")
+        if placed.isEmpty():
+            break
         if turn == 1:
             # A member drawn from each component meets one drawn from the whole bucket.
             drawn = F.min_by("node", F.xxhash64("node", "bucket"))
@@ -180,8 +180,8 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
             if turn > 1:
                 break
             continue
-        tested, links = tested.unionByName(fresh), links.unionByName(more)
-        labels = connected(links)
+        tested = tested.unionByName(fresh)
+        labels = extended(labels, more)
 
     grouped = classes.select(*same, "node").join(labels, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component"))

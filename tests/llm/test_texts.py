@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from landfall.llm import language, markov, minhash, mixing, pieces, records
+from landfall.llm import components, language, markov, minhash, mixing, pieces, records
 
 # Made up for the tests: odd white space, control strings, scripts and lengths.
 ODD = ["", None, " ", "  a   b ", "a\n\nb \n c", "<s> </s> <0x41> <|endoftext|>", "▁x ▁▁", "日本語 テスト 🙂",
@@ -87,6 +87,28 @@ def test_near_duplicates_equal_all_pairs(spark):
         assert got[i + 10].kept == (root[i] == i)
 
 
+def test_components_of_paths_stars_and_later_links(spark):
+    rng = np.random.default_rng(3)
+    links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 230)] + [(5, 5)]
+    links += [tuple(map(int, rng.integers(300, 400, 2))) for _ in range(60)]
+    later = [(120, 210), (1, 350), (500, 501), (501, 502), (7, 230), (205, 206)]
+
+    def smallest(pairs):
+        root = {n: n for pair in pairs for n in pair}
+        for _ in root:
+            for a, b in pairs:
+                root[a] = root[b] = min(root[a], root[b])
+        return {n: r for n, r in root.items() if n != r}
+
+    table = lambda pairs: spark.createDataFrame(pairs, "a long, b long")
+    rows = lambda labels: [tuple(r) for r in labels.select("node", "component").collect()]
+    labels = components.connected(table(links))
+    assert sorted(rows(labels)) == sorted(smallest(links).items())
+    more = components.extended(labels, table(later))
+    assert sorted(rows(more)) == sorted(smallest(links + later).items())
+    assert rows(components.connected(table([]))) == []
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     rows = [(i, "abc"[min(i % 5, 2)] if i % 7 else None, 10 + i * 37 % 400) for i in range(3000)] + [(9000, "a", 0)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
