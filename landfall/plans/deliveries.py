@@ -56,6 +56,12 @@ class Lake:
         """Every descriptor's columns (listing-sized metadata), kept in memory."""
         return D.descriptor_scan(self.landing_files, self.file_lines).cache()
 
+    def release(self) -> None:
+        """Free the tables kept in memory."""
+        for name in ("gate", "descriptors"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).unpersist()
+
     @cached_property
     def good(self) -> DataFrame:
         return G.good_deliveries(self.gate)
@@ -87,6 +93,7 @@ class Delivery:
     version_token: str | None
     des_count: int
     columns: list[FieldSpec] = field(default_factory=list)
+    data_files: list[int] = field(default_factory=list)
     key_column: str | None = None
 
     @property
@@ -114,13 +121,15 @@ def plan(lake: Lake, deliveries: DataFrame) -> list[Delivery]:
     files = L.landing_only(lake.landing_files).join(
         deliveries.select("app", "delivery"), ["app", "delivery"], "left_semi"
     )
-    des_paths = files.filter(F.col("extension") == F.lit("des")).groupBy("app", "delivery").agg(
-        F.countDistinct("path").alias("des_count")
+    of_kind = lambda extension, column: F.when(F.col("extension") == F.lit(extension), F.col(column))
+    listed = files.groupBy("app", "delivery").agg(
+        F.size(F.collect_set(of_kind("des", "path"))).alias("des_count"),
+        F.array_sort(F.collect_set(of_kind("dat", "file_id"))).alias("data_files"),
     )
     ident = lake.descriptor_identity().join(deliveries.select("app", "delivery"), ["app", "delivery"])
     rows = (
         deliveries.select("app", "delivery").distinct()
-        .join(des_paths, ["app", "delivery"], "left")
+        .join(listed, ["app", "delivery"], "left")
         .join(ident, ["app", "delivery"], "left")
     )
     cols = DL.delivery_columns(lake.landing_files, lake.file_lines, deliveries,
@@ -129,7 +138,7 @@ def plan(lake: Lake, deliveries: DataFrame) -> list[Delivery]:
     ).agg(F.array_sort(F.collect_list(F.struct("ordinal", "column_name", "lake_type"))).alias("cols"))
     meta = rows.join(cols, ["app", "delivery"], "left").select(
         "app", "delivery", "table_name", "delivery_date", "delivery_hour", "delivery_version",
-        F.coalesce(F.col("des_count"), F.lit(0)).alias("des_count"),
+        F.coalesce(F.col("des_count"), F.lit(0)).alias("des_count"), "data_files",
         TM.date_token(F.col("delivery_date")).alias("_d"),
         TM.number_token(F.col("delivery_hour")).alias("_h"),
         TM.number_token(F.col("delivery_version")).alias("_v"),
@@ -149,6 +158,6 @@ def plan(lake: Lake, deliveries: DataFrame) -> list[Delivery]:
             seq=seq, app=r["app"], delivery=r["delivery"], table_name=r["table_name"],
             date_token=r["delivery_date"], hour_token=r["delivery_hour"],
             version_token=r["delivery_version"], des_count=r["des_count"],
-            columns=specs, key_column=key,
+            columns=specs, data_files=r["data_files"] or [], key_column=key,
         ))
     return out

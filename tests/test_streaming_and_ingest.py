@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from landfall import jobs
 from landfall.operators import gate as G
 from landfall.plans import ingest as IN
-from landfall.plans.deliveries import Lake
+from landfall.plans.deliveries import Lake, plan
 from landfall.sinks.store import TableStore
 from landfall.sources import datalines as DL
+from landfall.sources import landing as L
 from landfall.streaming import landing as SL
 
 
@@ -84,3 +87,39 @@ def test_routing_copies_every_file_whole(spark, small, tmp_path):
         with open(target, encoding="utf-8", newline="") as fh:
             assert fh.read() == "".join(line + "\n" for line in lines)
     assert not [p for p in out.rglob("*") if p.name.endswith(".partial")]
+
+
+def test_stream_ingest_loads_late_files_and_corrected_descriptors_once(spark, small, tmp_path):
+    lake = Lake(spark, small)
+    planned = [d for d in plan(lake, L.delivery_discovery(lake.landing_files)) if d.des_count == 1 and d.key_column]
+    late = next(d for d in planned if len(d.data_files) > 1)
+    corrected = next(d for d in planned if d.delivery != late.delivery)
+    names = [(d.app, d.delivery) for d in (late, corrected)]
+    rows = L.landing_only(lake.landing_files).join(
+        spark.createDataFrame(names, "app string, delivery string"), ["app", "delivery"])
+    held_back = (F.col("file_id") == late.data_files[-1]) | (
+        (F.col("delivery") == corrected.delivery) & (F.col("extension") == "des"))
+    # Made up for the test: an earlier descriptor without any line.
+    empty = rows.where(held_back & (F.col("extension") == "des")).withColumn("file_id", F.lit(-1).cast("long")).withColumn(
+        "modified_at", F.col("modified_at") - F.expr("interval 1 hour"))
+
+    root = tmp_path / "lake"
+    root.mkdir()
+    for name in os.listdir(small):
+        if not name.startswith("landing_files"):
+            (root / name).symlink_to(os.path.join(small, name))
+
+    def arrive(files):
+        files.select(lake.landing_files.columns).coalesce(1).write.mode("append").parquet(
+            str(root / "landing_files.parquet"))
+        return SL.stream_ingest(spark, str(root), str(tmp_path / "loads")).collect()
+
+    first = {r["delivery"]: r["status"] for r in arrive(rows.where(~held_back).unionByName(empty))}
+    assert first == {late.delivery: "loaded", corrected.delivery: "skipped"}
+    loads = arrive(rows.where(held_back))
+    assert sorted((r["delivery"], r["status"]) for r in loads) == sorted(
+        [(late.delivery, "loaded")] * 2 + [(corrected.delivery, "loaded")])
+    lines = DL.raw_lines(rows.select(lake.landing_files.columns), lake.file_lines, latest_only=True)
+    want = {r["delivery"]: r["count"] for r in lines.groupBy("delivery").count().collect()}
+    assert {d: sum(r["rows_read"] for r in loads if r["delivery"] == d) for d in want} == want
+    assert len(arrive(rows.limit(0))) == len(loads)
