@@ -2,17 +2,18 @@
 
 Documents with equal sets form one class at once. Classes that share a band of
 minima become candidates; a packed signature of the minima's low bits estimates
-their similarity by bit counts, and the full sets decide. A band's bucket is
-never compared pair by pair: its classes first meet its smallest member, then
-those not yet connected meet one drawn at random. Buckets that still hold several
-components are split by a second band, which unlike texts rarely share too, and
-their members meet in small groups, by another band each turn until nothing more
-connects.
+their similarity by bit counts, and the full sets decide. A bucket's classes
+first meet its hub, the member with the fullest buckets: of one text and its many
+copies that is the text itself. Wherever a bucket still holds several components,
+all its pairs between them are compared, in blocks of bounded size, and those
+whose signatures are near enough are decided, the nearest first, until none is
+left that could join two components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,10 @@ BANDS, ROWS, BITS = 32, 4, 2
 HASHES = BANDS * ROWS
 #: Estimates vary by 0.04 around the truth; candidates this far below are left out.
 MARGIN = 0.2
-#: Members of a split bucket that meet in one small group.
-GROUP = 6
+#: Members on each side of a block in which a bucket's signatures are compared.
+BLOCK = 512
+#: Pairs whose full texts are compared at a time; links found drop others of the same components.
+PAIRS = 1 << 21
 _TILE = 1 << 15
 
 
@@ -88,7 +91,7 @@ def estimate(a: Column, b: Column) -> Column:
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, k))
         return F.bit_count(bits.bitwiseAND(ones))
 
-    apart = F.aggregate(F.zip_with(a, b, differing), F.lit(0), lambda n, x: n + x)
+    apart = reduce(Column.__add__, (differing(F.get(a, F.lit(k)), F.get(b, F.lit(k))) for k in range(HASHES * BITS // 64)))
     chance = 1 / (1 << BITS)
     return (1 - apart / HASHES - chance) / (1 - chance)
 
@@ -111,6 +114,20 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
         run, "a long, b long")
 
 
+def _across(placed: DataFrame, side: Callable[..., DataFrame]) -> DataFrame:
+    """Every pair of a bucket's members (a > b) from different components.
+
+    Members are dealt into parts of about ``BLOCK``, and each two parts of a bucket
+    meet under a key of their own, so that a large bucket is spread over tasks.
+    """
+    parts = F.ceil(F.col("size") / BLOCK)
+    dealt = placed.withColumn("own", F.pmod(F.xxhash64("node"), parts)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    left = side(dealt, "a", "bucket", F.col("own").alias("i"), F.col("other").alias("j"), F.col("component").alias("x"))
+    right = side(dealt, "b", "bucket", F.col("other").alias("i"), F.col("own").alias("j"), F.col("component").alias("y"))
+    return left.join(right, ["bucket", "i", "j"]).where("a > b and x != y")
+
+
 def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Per document (doc_id, text): n_shingles, component_id and whether it is kept.
 
@@ -129,59 +146,46 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
             F.min("doc_id").alias("node"), F.first("signature").alias("signature"),
             F.first("bands").alias("bands")), "classes")
 
-    banded = classes.select("node", F.posexplode("bands").alias("band", "bucket"))
-    heads = written(banded.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size"))
-                    .where("size > 1"), "heads")
-    members = written(banded.join(heads, "bucket"), "members")
-    signatures = classes.select("node", "signature")
-    side = lambda name: signatures.select(F.col("node").alias(name), F.col("signature").alias(f"low_{name}"))
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(
-            estimate(F.col("low_a"), F.col("low_b")) >= percent / 100 - MARGIN).select("a", "b").distinct()
-
+    banded = classes.select("node", F.explode("bands").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = written(banded.join(shared, "bucket"), "members")
     texts = written(docs.withColumnRenamed("doc_id", "node").join(
         members.select("node").distinct(), "node", "left_semi"), "texts")
-    first = members.where("node != head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
-    tested = written(likely(first), "tested")
-    labels = connected(confirm(tested, texts, width, percent))
+    signatures = classes.select("node", "n_shingles", "signature")
+    near = estimate(F.col("signature_a"), F.col("signature_b"))
+    # Sets of too different sizes cannot share enough.
+    likely = (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (
+        near >= percent / 100 - MARGIN)
+
+    def side(rows: DataFrame, name: str, *others: str) -> DataFrame:
+        return rows.select(*others, F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"),
+                           F.col("signature").alias(f"signature_{name}"))
+
+    fullness = members.groupBy("node").agg(F.sum("size").alias("fullness"))
+    hubs = members.join(fullness, "node").groupBy("bucket").agg(
+        F.max_by("node", F.struct("fullness", "node")).alias("b"))
+    first = members.withColumnRenamed("node", "a").join(hubs, "bucket").where("a != b").select("a", "b").distinct()
+    first = first.join(side(signatures, "a"), "a").join(side(signatures, "b"), "b").where(likely).select("a", "b")
+    labels = connected(confirm(first, texts, width, percent))
+
+    placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    placed = written(placed.join(mixed.select("bucket"), "bucket").join(signatures, "node"), "placed")
+    left = written(_across(placed, side).where(likely).select("a", "b", near.alias("near")).distinct(), "pairs")
     turn = 0
-    while True:
-        turn += 1
-        # Only buckets that still hold several components have anything left to compare.
-        placed = members.join(labels, "node", "left").select(
-            "bucket", "band", "node", F.coalesce("component", "node").alias("component"))
-        split = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        placed = written(placed.join(split.where("x != y").select("bucket"), "bucket"), "placed")
-        if placed.isEmpty():
-            break
-        if turn == 1:
-            # A member drawn from each component meets one drawn from the whole bucket.
-            drawn = F.min_by("node", F.xxhash64("node", "bucket"))
-            left = placed.groupBy("bucket", "component").agg(drawn.alias("a"))
-            right = placed.groupBy("bucket").agg(drawn.alias("b"))
-            met = left.join(right, "bucket").where("a != b")
+    while count := left.count():
+        if turn == 0:
+            now = left.groupBy("a").agg(F.max_by("b", "near").alias("b"))
         else:
-            # Members that also agree in the band some places on meet in small groups.
-            step = (turn - 2) % (BANDS // 2) + 1
-            split_by = placed.join(classes.select("node", "bands"), "node").select(
-                "bucket", "node", "component", F.get("bands", (F.col("band") + step) % BANDS).alias("second"))
-            finer = ["bucket", "second"]
-            sizes = split_by.groupBy(*finer).agg(
-                F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
-            left = split_by.join(sizes.where("x != y"), finer).select(*finer, "component", F.col("node").alias("a"), F.pmod(
-                F.xxhash64("node", F.lit(turn)), F.ceil(F.col("size") / GROUP)).alias("part"))
-            right = left.withColumnsRenamed({"a": "b", "component": "other"})
-            met = left.join(right, [*finer, "part"]).where("a > b and component != other")
-        pairs = met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        fresh = written(likely(pairs.join(tested, ["a", "b"], "left_anti")), "tested")
-        more = written(confirm(fresh, texts, width, percent), "links")
-        if not more.count():
-            if turn > 1:
-                break
-            continue
-        tested = tested.unionByName(fresh)
-        labels = extended(labels, more)
+            now = left.where(F.pmod(F.xxhash64("a", "b", F.lit(turn)), F.lit(count)) < PAIRS).select("a", "b")
+        now = written(now, "tested")
+        links = written(confirm(now, texts, width, percent), "links")
+        if not links.isEmpty():
+            labels = extended(labels, links)
+        at = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+        left = written(left.join(now, ["a", "b"], "left_anti").join(at("a"), "a", "left").join(at("b"), "b", "left").where(
+            F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b", "near"), "pairs")
+        turn += 1
 
     grouped = classes.select(*same, "node").join(labels, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component"))

@@ -87,6 +87,21 @@ def test_near_duplicates_equal_all_pairs(spark):
         assert got[i + 10].kept == (root[i] == i)
 
 
+def test_copies_that_resemble_only_their_original_are_all_linked(spark):
+    # Made-up texts: each copy changes two other places, so that two copies share under 80 %.
+    rng = np.random.default_rng(11)
+    base = [f"w{k}" for k in range(124)]
+    texts = []
+    for _ in range(1200):
+        words = base.copy()
+        for at in rng.choice(np.arange(4, 120), 2, replace=False):
+            words[at] = f"changed{rng.integers(1 << 40)}"
+        texts.append(" ".join(words))
+    texts.insert(700, " ".join(base))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert minhash.near_duplicates(docs).where("component_id != 0").count() == 0
+
+
 def test_components_of_paths_stars_and_later_links(spark):
     rng = np.random.default_rng(3)
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 230)] + [(5, 5)]
