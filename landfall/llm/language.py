@@ -99,14 +99,15 @@ class ContextTrees:
         missed = np.flatnonzero(self._keys[slot] != window)
         fresh, at = np.unique(window[missed], return_inverse=True)
         coded = self.bits(fresh).T
-        places = (fresh * np.uint32(0x9E3779B1)) >> np.uint32(32 - _SLOTS)
-        self._keys[places], self._bits[:, places] = fresh, coded
         lengths = np.zeros((len(texts), len(self.languages)))
         empty = bounds[::2] == bounds[1::2]
         for k in range(len(self.languages)):
             each = self._bits[k][slot]
             each[missed] = coded[k][at]
             lengths[:, k] = np.add.reduceat(each, bounds, dtype=np.float64)[::2]
+        # Only now may new windows take the places of those looked up above.
+        places = (fresh * np.uint32(0x9E3779B1)) >> np.uint32(32 - _SLOTS)
+        self._keys[places], self._bits[:, places] = fresh, coded
         lengths[empty] = 0
         return lengths
 

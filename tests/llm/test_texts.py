@@ -152,6 +152,20 @@ def test_languages_of_held_out_texts(spark, medium):
     assert language.learn(docs.limit(0)).languages == []
 
 
+def test_code_lengths_do_not_depend_on_texts_before():
+    # Made-up texts of random letters, with more distinct windows than are remembered.
+    rng = np.random.default_rng(2)
+    texts = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 200_000)) for _ in range(6)]
+    packed, _ = language.windows(texts[:1])
+    found, n = np.unique(packed, return_counts=True)
+    learned = lambda: language.ContextTrees(["one", "two"], np.arange(len(found)) % 2, found.astype(np.int64), n)
+    used = learned()
+    for other in texts[1:4]:
+        used.code_lengths([other])
+    alone = np.concatenate([learned().code_lengths([text]) for text in texts])
+    assert np.array_equal(used.code_lengths(texts), alone)
+
+
 def test_word_counts_and_likelihood(spark, small):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet")).select("doc_id", "text").collect()
     counts = collections.Counter()
