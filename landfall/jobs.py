@@ -703,24 +703,23 @@ def sink_profile_csv(spark: SparkSession, root: str) -> DataFrame:
 # -- schema history ------------------------------------------------------------------
 
 def _delivery_schemas(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Good deliveries in their table's order, and their columns with lake types."""
+    """Good deliveries with what orders them in their table, and their columns with lake types."""
     lake = Lake(spark, root)
-    deliveries = [d for d in plan(lake, lake.good) if d.table_name]
-    rows = []
-    for d in deliveries:
-        for ordinal, c in enumerate(d.columns, start=1):
-            rows.append((d.app, d.table_name, d.delivery, d.seq, ordinal, c.name, c.lake_type))
-    cols = spark.createDataFrame(rows, (
-        "app string, table_name string, delivery string, seq int, ordinal int, "
-        "column_name string, lake_type string"))
-    order = spark.createDataFrame([(d.app, d.table_name, d.delivery, d.seq) for d in deliveries],
-                                  "app string, table_name string, delivery string, seq int")
+    order = lake.good.select("app", "delivery").distinct().join(
+        lake.descriptor_identity(), ["app", "delivery"]).filter("table_name != ''").select(
+        "app", "table_name", "delivery", TM.date_token(F.col("delivery_date")).alias("day"),
+        TM.number_token(F.col("delivery_hour")).alias("hour"),
+        TM.number_token(F.col("delivery_version")).alias("version"))
+    cols = DL.delivery_columns(lake.landing_files, lake.file_lines, lake.good, scan=lake.descriptors).join(
+        order.select("app", "table_name", "delivery"), ["app", "delivery"]).select(
+        "app", "table_name", "delivery", "ordinal", "column_name", "lake_type")
     return order, cols
 
 
 def _consecutive(deliveries: DataFrame) -> DataFrame:
     """Each delivery paired with the previous delivery of its table."""
-    w = Window.partitionBy("app", "table_name").orderBy("seq")
+    w = Window.partitionBy("app", "table_name").orderBy(
+        *(F.col(c).asc_nulls_last() for c in ("day", "hour", "version")), "delivery")
     return deliveries.select(
         "app", "table_name", "delivery", F.lag("delivery").over(w).alias("previous")
     ).filter(F.col("previous").isNotNull())

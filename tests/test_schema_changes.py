@@ -76,3 +76,12 @@ def test_loads_follow_the_newest_descriptor(spark, shop, tmp_path):
     rows = sorted((r["item_id"], r["name"], r["qty"]) for r in final.collect())
     # Item 1's qty "x" is not a number; item 3's " 7 " is, once trimmed; name is new.
     assert rows == [(1, "pen", None), (3, "cap", 7)]
+
+
+def test_schema_logs_collect_no_deliveries(spark, shop, monkeypatch):
+    def collect(self):
+        raise AssertionError("rows were collected")
+
+    monkeypatch.setattr(type(spark.range(1)), "collect", collect)
+    jobs.schema_evolution_log(spark, shop)
+    jobs.type_drift_log(spark, shop)
