@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import balltree, collisions, language, markov, minhash, mixing, pieces, records, urls, vectors
+from landfall.llm import (balltree, collisions, kmeans, language, lexical, markov, minhash, mixing, pieces, records,
+                          sharding, urls, vectors)
 from landfall.llm.scratch import written
 from landfall.sources.tables import read_table
 
@@ -85,3 +86,39 @@ def score_texts(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
     return markov.score(docs, _remainder(7) != 2).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def cluster_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors of 64 components, in 256ths, in 40 clusters after five moves of the centroids."""
+    whole = (F.size("embedding") == 64) & F.forall(
+        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = written(read_table(spark, root, "embeddings").where(whole).select(
+        F.col("vec_id").alias("id"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")), "steps")
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    starts = [r.vector for r in steps.orderBy(drawn.asc_nulls_last(), "vector").limit(40).collect()]
+    found, centres = kmeans.cluster(steps, starts, 5)
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row for each of the 40 clusters.
+    each = centres.join(sums, "cluster").select(
+        "cluster", "cluster_inertia", F.lit(sums.agg(F.sum("cluster_inertia")).first()[0]).alias("inertia"),
+        F.sha2(F.array_join(F.col("centre").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return found.join(F.broadcast(each), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes, alike in length and script."""
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("long")
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", (size + 1).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("same"), (size / F.greatest(F.length(text), F.lit(1))).alias("script"))
+    placed = sharding.shard(docs, F.col("size"), [F.log("size"), F.col("script")], F.col("same"), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item by shared terms."""
+    return lexical.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), 50)

@@ -27,16 +27,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _byte_values() -> tuple[np.ndarray, np.ndarray]:
+def byte_values(apart: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """What each byte stands for in a word's hash, and which bytes belong to words: all but some."""
     value = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
     value[ord("A"):ord("Z") + 1] = value[ord("a"):ord("z") + 1]
     solid = np.ones(256, dtype=bool)
-    solid[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+    solid[apart] = False
     value[~solid] = 0
     return value, solid
 
 
-_VALUE, _SOLID = _byte_values()
+SPACED = byte_values([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _EXACT = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _FIRST = np.uint64(0xD1B54A32D192ED03)
 
@@ -80,16 +81,17 @@ def _hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndar
     return hashes
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, values: tuple[np.ndarray, np.ndarray] = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each row's words begin (one more entry than rows)."""
     data, offsets = text_buffer(texts)
-    first = _SOLID[data]
+    value, solid = values
+    first = solid[data]
     row_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins = first[row_starts]
-    first[1:] &= ~_SOLID[data[:-1]]
+    first[1:] &= ~solid[data[:-1]]
     first[row_starts] = begins
     starts = np.flatnonzero(first)
-    return _hashes(data, starts, _VALUE), np.searchsorted(starts, offsets)
+    return _hashes(data, starts, value), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
