@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.words import slices
+from landfall.llm.words import SMALL_SLICE_BYTES, slices
 
 #: Bytes of context that the longest branch of a tree holds.
 DEPTH = 3
@@ -132,7 +132,7 @@ def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ContextTrees:
         (F.col("lang") == lang) & (place < sample / n) for lang, n in sizes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE_BYTES):
             names = np.array(batch.column("lang").to_pylist(), object)
             for lang in sorted(set(names)):
                 texts = batch.column("text").filter(pa.array(names == lang)).to_pylist()
@@ -165,7 +165,7 @@ def identify(docs: DataFrame, trees: ContextTrees, keep: list[str] | None = None
     kept = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE_BYTES):
             texts = batch.column("text").to_pylist()
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             if trees.languages:

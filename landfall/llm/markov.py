@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.scratch import written
-from landfall.llm.words import slices, word_hashes
+from landfall.llm.words import SMALL_SLICE_BYTES, slices, word_hashes
 
 STATES = 6
 #: Word classes that states emit, as bits of the word's hash.
@@ -30,7 +30,7 @@ CLASS_BITS = 14
 CLASSES = 1 << CLASS_BITS
 #: Passes over one block to part the states, then over all texts learned from.
 FIRST_PASSES, PASSES = 30, 3
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Words of a text that one run of the recursion covers; runs are then chained.
 RUN = 256
 _BATCH = 2048
@@ -60,7 +60,7 @@ def encode(docs: DataFrame, learned: Column) -> DataFrame:
                  pa.array([counts.astype("<i8").tobytes()], pa.binary())],
                 ["block", "doc_ids", "learned", "lengths", "codes", "words", "counts"])
 
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE_BYTES):
             hashes, bounds = word_hashes(batch.column("text"))
             lengths = np.diff(bounds) + 1
             tokens = np.insert(hashes.view(np.int64), bounds[1:], _END)

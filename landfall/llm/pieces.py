@@ -22,12 +22,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from landfall.llm.words import encode_words, punctuated, slices
+from landfall.llm.words import SMALL_SLICE_BYTES, encode_words, punctuated, slices
 
 SPACE = "▁"
-#: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PAIRS = 2_000_000
+#: Encoded words and tested pairs that a Python worker remembers before it starts afresh.
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 300_000
 
 
 class PieceModel:
@@ -162,7 +162,7 @@ def _add(df: DataFrame, read: str, name: str, kind: T.DataType, arrow: pa.DataTy
     names = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, read):
+        for batch in slices(batches, read, SMALL_SLICE_BYTES):
             made = pa.array(convert(batch.column(read)), arrow)
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), made], [*names, name])
 

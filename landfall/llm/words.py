@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 SEGMENT_BYTES = 1 << 16
 SLICE_BYTES = 8 << 20
+#: For steps that need many times a text's size while they work on it.
+SMALL_SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
