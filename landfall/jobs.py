@@ -15,11 +15,14 @@ from landfall.functions import types as Y
 from landfall.operators import approx as AP
 from landfall.operators import gate as G
 from landfall.operators import graph as GR
+from landfall.operators import inventory as IV
 from landfall.operators import mart as MT
 from landfall.operators import merge as M
 from landfall.operators import quality as Q
 from landfall.operators import reports as RP
+from landfall.plans import history as HI
 from landfall.plans import ingest as IN
+from landfall.plans import raw as RW
 from landfall.plans import replay as RY
 from landfall.plans.deliveries import Delivery, Lake, plan
 from landfall.sinks import tables as ST
@@ -176,6 +179,12 @@ def type_cast_failures(spark: SparkSession, root: str) -> DataFrame:
     return DL.type_cast_failures(scan, cols)
 
 
+def declared_limit_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Data values that break the nullability or the length that their descriptor declares."""
+    lake = Lake(spark, root)
+    return DL.limit_violations(lake.landing_files, lake.file_lines, lake.good)
+
+
 def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return DL.distinct_lines(lake.landing_files, lake.file_lines, lake.good)
@@ -301,14 +310,32 @@ def schema_conform(spark: SparkSession, root: str) -> DataFrame:
 
 # -- merge: the replay of all equipment deliveries ---------------------------
 
-def _equipment_replay(spark: SparkSession, root: str, cutoff: str | None = None,
-                      reports: bool = False, name: str = "merge") -> tuple[RY.Replay, list]:
-    lake = Lake(spark, root)
+def _equipment_outcomes(lake: Lake, cutoff: str | None = None) -> DataFrame:
+    """What every good equipment delivery, or those stamped up to a cutoff, makes of every key."""
     good = lake.good_of(TB.STORED_APP, EQUIPMENT_TOKEN)
     deliveries = plan(lake, good)
     if cutoff is not None:
-        stamps = _stamps(spark, deliveries)
+        stamps = _stamps(lake.spark, deliveries)
         deliveries = [d for d in deliveries if stamps.get(d.seq) is not None and stamps[d.seq] <= cutoff]
+    return HI.outcomes(lake, good, deliveries, EQUIPMENT_KEY)
+
+
+def _equipment_sources(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
+    """Where each key of the replayed table comes from, without writing its versions."""
+    last = HI.last_outcomes(_equipment_outcomes(Lake(spark, root), cutoff), EQUIPMENT_KEY)
+    stored = TB.read_table(spark, root, TB.EQUIPMENT).select(EQUIPMENT_KEY).distinct()
+    kept = stored.join(last, EQUIPMENT_KEY, "left_anti").select(
+        EQUIPMENT_KEY, F.lit(None).cast("bigint").alias("source_file_id"),
+        F.lit(None).cast("int").alias("source_line_no"))
+    return last.where("not deleted").select(
+        EQUIPMENT_KEY, F.col("file_id").alias("source_file_id"), F.col("line_no").alias("source_line_no")
+    ).unionByName(kept)
+
+
+def _equipment_replay(spark: SparkSession, root: str, reports: bool = False,
+                      name: str = "merge") -> tuple[RY.Replay, list]:
+    lake = Lake(spark, root)
+    deliveries = plan(lake, lake.good_of(TB.STORED_APP, EQUIPMENT_TOKEN))
     store = TableStore(spark, run_folder(spark, name))
     start = {(TB.STORED_APP, EQUIPMENT_TOKEN): TB.read_table(spark, root, TB.EQUIPMENT)}
     replay = RY.Replay(lake, store, deliveries, start, key=EQUIPMENT_KEY,
@@ -348,8 +375,7 @@ def merge_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def table_as_of(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The equipment table as it stood at ``cutoff`` (UTC), from deliveries stamped up to then."""
-    replay, results = _equipment_replay(spark, root, cutoff=cutoff, name="as-of")
-    return _final_equipment(spark, root, replay, results)
+    return _equipment_sources(spark, root, cutoff)
 
 
 def load_report(spark: SparkSession, root: str) -> DataFrame:
@@ -366,8 +392,7 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
 
 def net_change_per_key(spark: SparkSession, root: str) -> DataFrame:
     """Each key's fate over the whole replay: inserted, deleted, replaced or kept."""
-    replay, results = _equipment_replay(spark, root, name="net-change")
-    final = _final_equipment(spark, root, replay, results)
+    final = _equipment_sources(spark, root)
     stored = TB.read_table(spark, root, TB.EQUIPMENT).filter(F.col(EQUIPMENT_KEY).isNotNull()).groupBy(
         EQUIPMENT_KEY).agg(F.count("*").alias("stored_copies"))
     end = final.filter(F.col(EQUIPMENT_KEY).isNotNull()).select(
@@ -385,46 +410,12 @@ def net_change_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_version_history(spark: SparkSession, root: str) -> DataFrame:
-    """Per key and delivery touching it: deleted or the surviving line, with validity interval.
-
-    A line always beats a stored row, so each delivery's outcome for a key is
-    decided by that delivery's own lines alone, and all deliveries are ranked
-    in one pass: every line carries an order key built from its own
-    descriptor's types, and one window per (key, delivery) picks the survivor.
-    """
-    lake = Lake(spark, root)
-    good = lake.good_of(TB.STORED_APP, EQUIPMENT_TOKEN)
-    deliveries = plan(lake, good)
-    meta = []
-    for d in deliveries:
-        names = [c.name for c in d.columns]
-        if EQUIPMENT_KEY not in names:
-            continue
-        firsts = {}
-        for i, c in enumerate(d.columns, start=1):
-            firsts.setdefault(c.name, (i, c.lake_type))
-        meta.append((d.app, d.delivery, d.seq, names.index(EQUIPMENT_KEY) + 1,
-                     [o for o, _ in firsts.values()], [t for _, t in firsts.values()],
-                     d.date_token, d.hour_token))
-    schema = ("app string, delivery string, seq int, key_ordinal int, ords array<int>, "
-              "types array<string>, d string, h string")
-    info = spark.createDataFrame(meta, schema)
-    lines = DL.split_lines(DL.raw_lines(lake.landing_files, lake.file_lines, good)).join(
-        info, ["app", "delivery"])
-    key = F.expr(f"nullif(get(fields, key_ordinal), {M.NULL_SQL})")
-    keyed = lines.withColumn(EQUIPMENT_KEY, key).filter(F.col(EQUIPMENT_KEY).isNotNull()).withColumn(
-        "_order", F.expr(M.order_key_sql("fields", "ords", "types")))
-    w = Window.partitionBy(EQUIPMENT_KEY, "seq").orderBy(
-        F.coalesce(F.col("action") == F.lit("D"), F.lit(False)).desc(),
-        F.col("action").desc_nulls_last(), F.col("_order").asc(),
-        F.col("file_id").asc(), F.col("line_no").asc())
-    best = keyed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-    deleted = F.coalesce(F.col("action") == F.lit("D"), F.lit(False))
-    hist = best.select(
+    """Per key and delivery touching it: deleted or the surviving line, with validity interval."""
+    hist = _equipment_outcomes(Lake(spark, root)).select(
         EQUIPMENT_KEY, "delivery", "seq",
-        F.when(deleted, F.lit("deleted")).otherwise(F.lit("written")).alias("outcome"),
-        F.when(~deleted, F.col("file_id")).cast("bigint").alias("source_file_id"),
-        F.when(~deleted, F.col("line_no")).cast("int").alias("source_line_no"),
+        F.when(F.col("deleted"), F.lit("deleted")).otherwise(F.lit("written")).alias("outcome"),
+        F.when(~F.col("deleted"), F.col("file_id")).alias("source_file_id"),
+        F.when(~F.col("deleted"), F.col("line_no")).alias("source_line_no"),
         TM.delivery_stamp(F.col("d"), F.col("h")).alias("valid_from"),
     )
     by_key = Window.partitionBy(EQUIPMENT_KEY).orderBy("seq")
@@ -434,8 +425,21 @@ def key_version_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def field_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields of stored equipment the change replay altered, with old and new values."""
+    lake = Lake(spark, root)
+    last = HI.last_outcomes(_equipment_outcomes(lake), EQUIPMENT_KEY)
+    return HI.field_changes(lake, last, lake.table(TB.EQUIPMENT), EQUIPMENT_KEY)
+
+
 # -- reports -------------------------------------------------------------------
 
+def equipment_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Machines, cores and memory per country and manufacturer, with subtotals and a grand total."""
+    t = _stored(spark, root)
+    return IV.equipment_inventory(t["equipment"], t["asset_models"], t["companies"], t["locations"])
+
+
 def column_counts(spark: SparkSession, root: str) -> DataFrame:
     return RP.column_counts(TB.read_table(spark, root, TB.ASSET_MODELS))
 
@@ -540,9 +544,25 @@ def gate_route(spark: SparkSession, root: str) -> DataFrame:
     return routes
 
 
-def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Load every ready delivery in order, with reports and profiles, then refresh the mart."""
-    return IN.ingest_batch(spark, root, TableStore(spark, run_folder(spark, "ingest")))
+def ingest_batch(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load every ready delivery in order, with reports and profiles, then refresh the mart.
+
+    With a ``folder`` that an earlier call used, the load goes on from what that left.
+    """
+    return IN.ingest_batch(spark, root, TableStore(spark, folder or run_folder(spark, "ingest")))
+
+
+def ingest_daily_runs(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load the landing zone in daily runs, each continuing from the tables the one before left.
+
+    ``folder`` is the lasting storage of these tables; without one, it is a fresh folder.
+    """
+    return IN.ingest_daily_runs(spark, root, TableStore(spark, folder or run_folder(spark, "daily")))
+
+
+def publish_raw_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Publish each good delivery's lines as a typed table of its own, and profile these tables."""
+    return RW.publish_raw_tables(Lake(spark, root), TableStore(spark, folder or run_folder(spark, "raw-tables")))
 
 
 def ingest_delivery(spark: SparkSession, root: str, app: str | None = None,
@@ -759,8 +779,11 @@ def type_drift_log(spark: SparkSession, root: str) -> DataFrame:
 # -- streaming -------------------------------------------------------------------------
 
 def stream_gate(spark: SparkSession, root: str) -> DataFrame:
-    """The gate run continuously over the arriving listing; final verdict per delivery."""
-    return SL.stream_gate(spark, root, run_folder(spark, "stream-gate"))
+    """The gate run continuously over the arriving listing; final verdict per delivery.
+
+    Deliveries are also copied to their areas and reported on, stage by stage.
+    """
+    return SL.stream_gate(spark, root, run_folder(spark, "stream-gate"), DEFAULT_RUN_TIME).verdicts()
 
 
 def stream_action_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -27,11 +27,15 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, landing_files: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
         if landing_files is not None:
             self.__dict__["landing_files"] = landing_files
 
     def table(self, name: str) -> DataFrame:
-        return TB.read_table(self.spark, self.root, name)
+        """An input table; its files are listed once, however often it is asked for."""
+        if name not in self._tables:
+            self._tables[name] = TB.read_table(self.spark, self.root, name)
+        return self._tables[name]
 
     @cached_property
     def landing_files(self) -> DataFrame:

@@ -112,7 +112,11 @@ class FileSystem:
 
 
 class TableStore:
-    """Versioned current tables published as catalog views ``<db>.<table>``."""
+    """Versioned tables under one folder, published as catalog views ``<db>.<table>``.
+
+    What each name stands for is also kept in the folder, so tables outlive the
+    session's catalog: ``attach`` gives them back their names in a new session.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -141,12 +145,35 @@ class TableStore:
         Repointing a view is a single catalog update, so readers see the old
         version or the new one, never a mix.
         """
-        self.ensure_database(db)
         cols = ", ".join(f"`{c}`" for c in columns)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW `{db.lower()}`.`{table.lower()}` AS "
-            f"SELECT {cols} FROM {fmt}.`{path}`"
-        )
+        self.define(db, table, f"SELECT {cols} FROM {fmt}.`{path}`")
+
+    @staticmethod
+    def new_name() -> str:
+        """A name that no other attempt uses."""
+        return uuid.uuid4().hex[:8]
+
+    def define(self, db: str, table: str, query: str) -> None:
+        """Let ``db.table`` stand for a query over files of this folder, here and in later sessions."""
+        self._view(db, table, query)
+        known = self.fs.list_names(f"{self.folder}/names/{db.lower()}/{table.lower()}")
+        number = 1 + max((int(n[:8]) for n in known if n[:1] != "."), default=0)
+        self.record(f"names/{db.lower()}/{table.lower()}/{number:08d}.json", {"query": query})
+
+    def _view(self, db: str, table: str, query: str) -> None:
+        self.ensure_database(db)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{db.lower()}`.`{table.lower()}` AS {query}")
+
+    def attach(self) -> list[str]:
+        """Give all tables of the folder their names in this session's catalog; returns the names."""
+        found = []
+        for db in self.fs.list_names(f"{self.folder}/names"):
+            for table in self.fs.list_names(f"{self.folder}/names/{db}"):
+                last = max(n for n in self.fs.list_names(f"{self.folder}/names/{db}/{table}") if n[:1] != ".")
+                query = json.loads(self.fs.read_text(f"{self.folder}/names/{db}/{table}/{last}"))["query"]
+                self._view(db, table, query)
+                found.append(f"{db}.{table}")
+        return found
 
     def ensure_database(self, db: str) -> None:
         """Create the application's database if it does not exist yet."""

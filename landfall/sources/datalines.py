@@ -184,6 +184,32 @@ def type_cast_failures(scan: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def limit_violations(landing_files: DataFrame, file_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Values that are null where their descriptor forbids it, or longer than it allows.
+
+    One row per line and offending column. A field that a short line lacks is
+    null, an empty one is not; length counts characters, whatever the type. Each
+    line is judged as a whole, so only offending fields become rows.
+    """
+    limits = delivery_descriptor(landing_files, deliveries).join(
+        D.declared_limits(landing_files, file_lines), "des_file_id").groupBy("app", "delivery").agg(
+        F.collect_list(F.struct("ordinal", "column_name", "required", "max_length")).alias("limits"))
+    lines = split_lines(raw_lines(landing_files, file_lines, deliveries)).join(limits, ["app", "delivery"])
+
+    def judged(limit):
+        value = T.null_token(T.field(F.col("fields"), limit["ordinal"]))
+        length = F.length(value).cast("bigint")
+        missing = value.isNull() & limit["required"]
+        return F.struct(
+            limit["ordinal"].alias("ordinal"), limit["column_name"].alias("column_name"),
+            F.when(missing, F.lit("null")).when(length > limit["max_length"], F.lit("length")).alias("violation"),
+            F.when(~missing, limit["max_length"]).alias("max_length"),
+            F.when(~missing, length).alias("value_length"))
+
+    found = F.filter(F.transform("limits", judged), lambda v: v["violation"].isNotNull())
+    return lines.select("file_id", "line_no", "delivery", F.inline(found))
+
+
 def distinct_lines(landing_files: DataFrame, file_lines: DataFrame,
                    deliveries: DataFrame) -> DataFrame:
     """Distinct line texts per delivery with the number of their copies."""
@@ -330,6 +356,39 @@ WHERE CASE lake_type
         ELSE dec_text = '' END
 """
 
+DECLARED_LIMIT_VIOLATIONS_SQL = f"""
+WITH {_good_lines_sql(False)},
+des_lines AS (
+    SELECT c.app, c.delivery, l.line_no,
+           string_split(regexp_replace(CASE WHEN l.line_no = 1 THEN regexp_replace(l.line, '^\\x{{FEFF}}', '')
+                                            ELSE l.line END, '\\r$', ''), ';') AS parts
+    FROM chosen_des c JOIN file_lines l ON l.file_id = c.des_file_id
+),
+des_columns AS (
+    SELECT *, row_number() OVER (PARTITION BY app, delivery ORDER BY line_no) - 1 AS ordinal,
+           first_value(parts) OVER (PARTITION BY app, delivery ORDER BY line_no) AS header
+    FROM des_lines WHERE parts <> ['']
+),
+limits AS (
+    SELECT app, delivery, ordinal, parts[1] AS column_name,
+           list_contains(header, 'IS_NULLABLE')
+               AND parts[list_position(header, 'IS_NULLABLE')] IS NOT DISTINCT FROM 'NO' AS required,
+           CASE WHEN list_contains(header, 'CHARACTER_MAXIMUM_LENGTH') THEN
+               TRY_CAST(regexp_extract(parts[list_position(header, 'CHARACTER_MAXIMUM_LENGTH')], '^[0-9]+$') AS BIGINT)
+           END AS max_length
+    FROM des_columns WHERE ordinal > 0
+),
+vals AS (
+    SELECT s.file_id, s.line_no, s.delivery, l.*, nullif(s.fields[l.ordinal + 1], '\\N') AS value
+    FROM split s JOIN limits l USING (app, delivery)
+)
+SELECT file_id, line_no, delivery, CAST(ordinal AS INTEGER) AS ordinal, column_name,
+       CASE WHEN value IS NULL THEN 'null' ELSE 'length' END AS violation,
+       CASE WHEN value IS NOT NULL THEN max_length END AS max_length,
+       CASE WHEN value IS NOT NULL THEN length(value) END AS value_length
+FROM vals WHERE (value IS NULL AND required) OR length(value) > max_length
+"""
+
 DISTINCT_KEYS_PER_DELIVERY_SQL = f"""
 WITH {_good_lines_sql(False)}
 SELECT s.app, s.delivery, CAST(count(DISTINCT nullif(s.fields[y.key_ordinal + 1], '\\N')) AS DOUBLE)

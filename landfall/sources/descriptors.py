@@ -23,12 +23,13 @@ def descriptor_files(landing_files: DataFrame) -> DataFrame:
     return landing_only(landing_files).filter(F.col("extension") == F.lit("des"))
 
 
-def descriptor_scan(landing_files: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """Ordered column names and declared source types of every descriptor.
+def _column_lines(landing_files: DataFrame, file_lines: DataFrame, *names: str) -> DataFrame:
+    """One row per descriptor and column: its ordinal, its fields, and where the header has some names.
 
     Per file, in line order: a leading byte-order mark is dropped from line 1,
     one trailing carriage return from every line, and lines left empty are
-    dropped. The first remaining line is the header.
+    dropped. The first remaining line is the header. Positions count from 1; 0
+    means that the header lacks the name.
     """
     des = descriptor_files(landing_files).select("file_id", "delivery")
     lines = file_lines.join(des, "file_id", "left_semi")
@@ -39,22 +40,43 @@ def descriptor_scan(landing_files: DataFrame, file_lines: DataFrame) -> DataFram
     kept = lines.select("file_id", "line_no", cleaned.alias("text")).filter(F.col("text") != F.lit(""))
     w = Window.partitionBy("file_id").orderBy("line_no")
     numbered = kept.withColumn("_pos", F.row_number().over(w))
+    fields = T.split_fields(F.col("text"))
     header = numbered.filter(F.col("_pos") == 1).select(
-        "file_id",
-        F.array_position(T.split_fields(F.col("text")), F.lit("DATA_TYPE")).alias("_type_pos"),
-    )
+        "file_id", *(F.array_position(fields, F.lit(n)).alias(n) for n in names))
     columns = numbered.filter(F.col("_pos") > 1).join(header, "file_id")
-    fields = T.split_fields(F.col("text"))
-    type_index = F.when(F.col("_type_pos") > 0, F.col("_type_pos") - 1).otherwise(F.lit(1))
     return columns.join(des, "file_id").select(
-        "file_id",
-        "delivery",
-        (F.col("_pos") - 1).cast("int").alias("ordinal"),
-        T.field(fields, 0).alias("column_name"),
-        T.field(fields, type_index.cast("int")).alias("source_type"),
+        "file_id", "delivery", (F.col("_pos") - 1).cast("int").alias("ordinal"), fields.alias("fields"), *names)
+
+
+def descriptor_scan(landing_files: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """Ordered column names and declared source types of every descriptor."""
+    columns = _column_lines(landing_files, file_lines, "DATA_TYPE")
+    type_index = F.when(F.col("DATA_TYPE") > 0, F.col("DATA_TYPE") - 1).otherwise(F.lit(1))
+    return columns.select(
+        "file_id", "delivery", "ordinal",
+        T.field(F.col("fields"), 0).alias("column_name"),
+        T.field(F.col("fields"), type_index.cast("int")).alias("source_type"),
     )
 
 
+def declared_limits(landing_files: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """Columns that may not be null, or whose values have a greatest length.
+
+    Limits stand under ``IS_NULLABLE`` (exactly ``NO``) and
+    ``CHARACTER_MAXIMUM_LENGTH`` (ASCII digits only). What the header or the
+    line lacks sets no limit.
+    """
+    null, length = "IS_NULLABLE", "CHARACTER_MAXIMUM_LENGTH"
+    columns = _column_lines(landing_files, file_lines, null, length)
+    named = lambda name: F.when(F.col(name) > 0, T.field(F.col("fields"), (F.col(name) - 1).cast("int")))
+    digits = F.when(named(length).rlike("^[0-9]+\\z"), named(length))
+    return columns.select(
+        F.col("file_id").alias("des_file_id"), "ordinal", T.field(F.col("fields"), 0).alias("column_name"),
+        F.coalesce(named(null) == F.lit("NO"), F.lit(False)).alias("required"),
+        digits.try_cast("bigint").alias("max_length"),
+    ).filter(F.col("required") | F.col("max_length").isNotNull())
+
+
 def descriptor_type_mapping(scan: DataFrame) -> DataFrame:
     """Lake type and stored Spark type of every descriptor column."""
     lake = Y.lake_type(F.col("source_type"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from landfall import jobs
-from landfall.operators import gate, mart, quality, reports
+from landfall.operators import gate, inventory, mart, quality, reports
 from landfall.sources import datalines, descriptors, landing, registry
 from tests.reference import assert_same, duck
 
@@ -33,6 +33,8 @@ CASES = {
     "gate_stage_report": (jobs.gate_stage_report, gate.GATE_STAGE_REPORT_SQL),
     "scan_delimited": (jobs.scan_delimited, datalines.SCAN_DELIMITED_SQL),
     "action_counts": (jobs.action_counts, datalines.ACTION_COUNTS_SQL),
+    "declared_limit_violations": (jobs.declared_limit_violations, datalines.DECLARED_LIMIT_VIOLATIONS_SQL),
+    "equipment_inventory": (jobs.equipment_inventory, inventory.EQUIPMENT_INVENTORY_SQL),
     "distinct_rows": (jobs.distinct_rows, datalines.DISTINCT_ROWS_SQL),
     "unknown_action_lines": (jobs.unknown_action_lines, datalines.UNKNOWN_ACTION_LINES_SQL),
     "malformed_data_lines": (jobs.malformed_data_lines, datalines.MALFORMED_DATA_LINES_SQL),

@@ -14,24 +14,38 @@ from landfall.sinks.store import TableStore
 from landfall.sources import datalines as DL
 from landfall.sources import landing as L
 from landfall.streaming import landing as SL
+from tests.reference import assert_same, duck
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_stream_gate_equals_batch_verdicts(spark, medium, tmp_path):
+def test_streamed_gate_equals_the_batch_gate_over_batches_and_a_restart(spark, medium, tmp_path):
+    root, folder = tmp_path / "lake", str(tmp_path / "gate")
+    root.mkdir()
+    for name in os.listdir(medium):
+        if not name.startswith("landing_files"):
+            (root / name).symlink_to(os.path.join(medium, name))
     lake = Lake(spark, medium)
-    want = _rows(G.delivery_verdicts(lake.gate))
-    got = _rows(SL.stream_gate(spark, medium, str(tmp_path / "gate")))
-    assert got == want
-
-
-def test_stream_gate_resumes_without_repeating(spark, small, tmp_path):
-    folder = str(tmp_path / "gate")
-    first = _rows(SL.stream_gate(spark, small, folder))
-    again = _rows(SL.stream_gate(spark, small, folder))
-    assert first == again
+    # Three arrivals that part deliveries' files; the stream stops after each and resumes.
+    for part in range(3):
+        lake.landing_files.where(F.col("file_id") % 3 == part).coalesce(1).write.mode("append").parquet(
+            str(root / "landing_files.parquet"))
+        log = SL.stream_gate(spark, str(root), folder, jobs.DEFAULT_RUN_TIME)
+    assert _rows(log.verdicts()) == _rows(G.delivery_verdicts(lake.gate))
+    assert_same(log.report(), duck(medium), G.GATE_STAGE_REPORT_SQL)
+    routes = G.route(lake.landing_files, lake.gate)
+    want = {(f"{r.area}/{r.app}/{r.delivery}/{r.file_name}", r.n) for r in L.latest_per_path(
+        L.landing_only(lake.landing_files)).join(routes, ["app", "delivery"]).join(
+        lake.file_lines.groupBy("file_id").agg(F.count("*").alias("n")), "file_id", "left").fillna(0, "n").collect()}
+    copies = log.copies().collect()
+    assert {("/".join(r.target.split("/")[-4:]), r.lines) for r in copies} == want and len(copies) == len(want)
+    for r in copies:
+        with open(r.target.removeprefix("file:"), encoding="utf-8", newline="") as file:
+            assert file.read().count("\n") == r.lines
+    again = SL.stream_gate(spark, str(root), folder, jobs.DEFAULT_RUN_TIME)
+    assert sorted(map(str, again.copies().collect())) == sorted(map(str, copies))
 
 
 def test_stream_action_counts_equal_batch_counts(spark, medium, tmp_path):
