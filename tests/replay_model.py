@@ -154,16 +154,27 @@ def stamp(delivery):
         return None
 
 
-def replay(con, key="own_resource_uuid", cutoff=None, log=None):
+def delivery_lines(con, app, delivery):
+    """(file_id, line_no, line) of a delivery's data files."""
+    return con.execute("""
+        SELECT l.file_id, l.line_no, l.line FROM file_lines l JOIN landing_files f USING (file_id)
+        WHERE f.zone = 'landing' AND string_split(f.path, '/')[-2] = ? AND string_split(f.path, '/')[-3] = ?
+          AND regexp_extract(string_split(f.path, '/')[-1], '\\.([^.]*)$', 1) = 'dat'""",
+                       [delivery, app]).fetchall()
+
+
+def replay(con, key="own_resource_uuid", cutoff=None, log=None, deliveries=None):
     """Final table: key -> (source_file_id, source_line_no).
 
+    ``deliveries`` gives another order than delivery order.
+
     ``log``, when given, receives one dict per applied delivery with its
     counts and the outcome of every key its lines touch.
     """
     stored = con.execute("SELECT * FROM equipment").fetchall()
     names = [d[0] for d in con.execute("SELECT * FROM equipment LIMIT 0").description]
     table = [{"values": dict(zip(names, r)), "source": (None, None)} for r in stored]
-    for app, delivery, des_id in good_equipment_deliveries(con):
+    for app, delivery, des_id in deliveries or good_equipment_deliveries(con):
         if cutoff is not None and (stamp(delivery) is None or stamp(delivery) > cutoff):
             continue
         rows_before = len(table)
@@ -174,11 +185,7 @@ def replay(con, key="own_resource_uuid", cutoff=None, log=None):
                 seen.add(n)
                 uniq.append((n, t))
         col_names = [n for n, _ in uniq]
-        lines = con.execute("""
-            SELECT l.file_id, l.line_no, l.line FROM file_lines l JOIN landing_files f USING (file_id)
-            WHERE f.zone = 'landing' AND string_split(f.path, '/')[-2] = ? AND string_split(f.path, '/')[-3] = ?
-              AND regexp_extract(string_split(f.path, '/')[-1], '\\.([^.]*)$', 1) = 'dat'""",
-                            [delivery, app]).fetchall()
+        lines = delivery_lines(con, app, delivery)
         rows = []
         actions = []
         for r in table:
