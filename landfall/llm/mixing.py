@@ -23,6 +23,8 @@ BUDGET = 1.5
 MOST_COPIES = 2
 #: Documents that meet in one group of the tree.
 GROUP = 64
+#: Documents of a source that may change sides at a time to meet its target.
+TURN = 4096
 _CERTAIN = 1e-9
 _ITEM = "struct<doc_id:bigint,size:bigint,whole:int,part:double>"
 
@@ -128,27 +130,35 @@ def mix(sized: DataFrame, targets: DataFrame, most: int = MOST_COPIES, group: in
 
 
 def _close(rows: DataFrame) -> DataFrame:
-    """Let one more document of each source change sides if that brings the total nearer its target.
+    """Let documents change sides until no further change brings a source's total nearer its target.
 
-    The last document of a source is rounded alone and may be long; the one whose
-    size comes closest to the words then missing, or in excess, makes up for it.
+    The last document of a source is rounded alone and may be long. Others make
+    up for it: in each turn those of the right side that fit the words still
+    missing, or in excess, the longest first; at the end one that goes too far
+    by less than is missing. Each turn at least halves what is missing, or takes
+    ``TURN`` documents.
     """
-    missing = rows.groupBy("source").agg(
-        (F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
-    # A settled document may gain a copy if it was rounded down, or lose one if rounded up.
+    rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "rounded")
+    # A document may gain a copy if it was rounded down, or lose one if rounded up.
     share = F.col("target") / F.greatest(F.col("source_size"), F.lit(1))
     step = F.when(F.col("copies") < share, 1).when(F.col("copies") > share, -1).otherwise(0)
-    left = F.abs(F.col("missing") - F.col("step") * F.col("size"))
-    missing = written(missing.withColumnRenamed("source", "own"), "missing")
-    changes = (rows.where("size > 0").withColumn("step", step)
-               .join(missing, F.col("source").eqNullSafe(F.col("own")))
-               .where((F.col("step") != 0) & (left < F.abs("missing")))
-               .groupBy("own").agg(F.min_by(F.struct("doc_id", "size", "step"),
-                                            F.struct(left, "doc_id")).alias("x"))
-               .select("own", F.col("x.doc_id").alias("id"), F.col("x.size").alias("words"),
-                       F.col("x.step").alias("step")))
-    changes = written(changes, "changes")
-    changed = rows.join(changes, F.col("source").eqNullSafe(F.col("own"))
-                        & F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("size") == F.col("words")), "left")
-    return changed.select("doc_id", "source", "size", "source_size", "target",
-                          (F.col("copies") + F.coalesce("step", F.lit(0))).alias("copies"))
+    longest = Window.partitionBy("own").orderBy(F.desc("size"), "doc_id", "row")
+    while True:
+        missing = written(rows.groupBy(F.col("source").alias("own")).agg(
+            (F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing")), "missing")
+        able = rows.where("size > 0").withColumn("step", step).join(
+            missing, F.col("source").eqNullSafe(F.col("own"))).where(F.col("step") == F.signum("missing")).select(
+            "own", "doc_id", "row", "size", "step", F.abs("missing").alias("missing"))
+        fitting = able.where("size <= missing").withColumn("rank", F.row_number().over(longest)).where(
+            F.col("rank") <= TURN).withColumn("words", F.sum("size").over(longest)).where("words <= missing")
+        nearest = able.where("size > missing and size < 2 * missing").groupBy("own").agg(
+            F.min_by(F.struct("row", "step"), F.struct("size", "doc_id", "row")).alias("x"))
+        changes = written(fitting.select("row", "step"), "changes")
+        last = changes.isEmpty()
+        if last:
+            changes = written(nearest.select("x.*"), "changes")
+        rows = rows.join(changes, "row", "left").withColumn(
+            "copies", F.col("copies") + F.coalesce("step", F.lit(0))).drop("step")
+        if last:
+            return rows.select("doc_id", "source", "size", "source_size", "target", "copies")
+        rows = written(rows, "rounded")
