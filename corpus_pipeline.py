@@ -34,10 +34,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """Repeat or leave out documents so that sources come near their target shares of words."""
     sized = written(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "sizes")
     taken = mixing.mix(sized, written(mixing.source_targets(sized), "targets"))
-    copies = written(taken.groupBy(F.col("doc_id").alias("id"), F.col("source").alias("own")).agg(
-        F.max("copies").alias("copies")).where("copies > 0"), "copies")
-    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("own")))
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    copies = written(taken.groupBy("doc_id", "source").agg(F.max("copies").alias("copies")).where("copies > 0"), "copies")
+    # Whole documents travel as one column, so that none of theirs can clash with those of the mix.
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & F.col("doc.source").eqNullSafe(F.col("source"))
+    mixed = whole.join(copies, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return mixed.select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
