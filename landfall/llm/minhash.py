@@ -5,9 +5,10 @@ minima become candidates; a packed signature of the minima's low bits estimates
 their similarity by bit counts, and the full sets decide. A bucket's classes
 first meet its hub, the member with the fullest buckets: of one text and its many
 copies that is the text itself. Wherever a bucket still holds several components,
-all its pairs between them are compared, in blocks of bounded size, and those
-whose signatures are near enough are decided, the nearest first, until none is
-left that could join two components.
+all its pairs between them are compared, in blocks of bounded size. Shingles that
+no other text holds bound what two texts can share, which rules out most pairs.
+Those left whose signatures are near enough are decided, the nearest first, until
+none is left that could join two components.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.components import connected, extended
 from landfall.llm.scratch import written
-from landfall.llm.words import mix, shingle_sets, slices
+from landfall.llm.words import SMALL_SLICE_BYTES, mix, shingle_sets, slices
 
 WORDS, PERCENT = 5, 80
 #: 32 bands of 4 minima: two documents at 80 % share none with a chance of 5e-8.
@@ -114,6 +115,25 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
         run, "a long, b long")
 
 
+def unshared(texts: DataFrame, width: int) -> DataFrame:
+    """How many shingles of each text (node, text) no other text holds: ``alone``, if there are any.
+
+    They can't be in common with anything, which bounds the text's similarity to all
+    others. Nodes with several texts have no row.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=SMALL_SLICE_BYTES):
+            sets, ends = shingle_sets(batch.column("text"), width)
+            node = batch.column("node").take(pa.array(np.repeat(np.arange(len(batch)), np.diff(ends))))
+            yield pa.RecordBatch.from_arrays([node, pa.array(sets.view(np.int64))], ["node", "shingle"])
+
+    held = texts.select("node", "text").mapInArrow(run, "node long, shingle long").groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("node"))
+    single = texts.groupBy("node").agg(F.count("*").alias("rows")).where("rows = 1").select("node")
+    return held.where("n = 1").groupBy("node").agg(F.count("*").alias("alone")).join(single, "node", "left_semi")
+
+
 def _across(placed: DataFrame, side: Callable[..., DataFrame]) -> DataFrame:
     """Every pair of a bucket's members (a > b) from different components.
 
@@ -151,15 +171,16 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     members = written(banded.join(shared, "bucket"), "members")
     texts = written(docs.withColumnRenamed("doc_id", "node").join(
         members.select("node").distinct(), "node", "left_semi"), "texts")
-    signatures = classes.select("node", "n_shingles", "signature")
+    signatures = classes.select("node", "n_shingles", "signature", F.col("n_shingles").alias("common"))
     near = estimate(F.col("signature_a"), F.col("signature_b"))
-    # Sets of too different sizes cannot share enough.
+    # Sets of too different sizes cannot share enough, nor those with too little in common with any.
+    most = F.least("common_a", "common_b")
     likely = (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (
-        near >= percent / 100 - MARGIN)
+        100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)) & (near >= percent / 100 - MARGIN)
 
     def side(rows: DataFrame, name: str, *others: str) -> DataFrame:
         return rows.select(*others, F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"),
-                           F.col("signature").alias(f"signature_{name}"))
+                           F.col("signature").alias(f"signature_{name}"), F.col("common").alias(f"common_{name}"))
 
     fullness = members.groupBy("node").agg(F.sum("size").alias("fullness"))
     hubs = members.join(fullness, "node").groupBy("bucket").agg(
@@ -170,7 +191,11 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
 
     placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    placed = written(placed.join(mixed.select("bucket"), "bucket").join(signatures, "node"), "placed")
+    placed = written(placed.join(mixed.select("bucket"), "bucket"), "mixed")
+    alone = unshared(texts.join(placed.select("node").distinct(), "node", "left_semi"), width)
+    able = signatures.join(alone, "node", "left").withColumn(
+        "common", F.col("common") - F.coalesce("alone", F.lit(0))).where(100 * F.col("common") >= percent * F.col("n_shingles"))
+    placed = written(placed.join(able, "node"), "placed")
     left = written(_across(placed, side).where(likely).select("a", "b", near.alias("near")).distinct(), "pairs")
     turn = 0
     while count := left.count():
