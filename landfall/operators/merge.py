@@ -33,6 +33,7 @@ LINE_NO = "_line_no"
 SOURCE_FILE = "_source_file_id"
 SOURCE_LINE = "_source_line_no"
 LINEAGE = [SOURCE_FILE, SOURCE_LINE]
+REMOVED = "_removed"
 
 
 @dataclass(frozen=True)
@@ -130,6 +131,13 @@ def survivors(rows: DataFrame, key: str, columns: list[FieldSpec], deletes_first
     return rows.selectExpr("*", rank).filter("_rank = 1").drop("_rank")
 
 
+def key_changes(batch: DataFrame, key: str, columns: list[FieldSpec]) -> DataFrame:
+    """What a batch makes of each key it touches: the row that survives, or the key's removal."""
+    out = [Y.quote_ident(c.name) for c in unique_columns(columns)] + LINEAGE
+    return survivors(batch, key, columns, deletes_first=True).selectExpr(
+        *out, f"coalesce({ACTION} = 'D', false) AS {REMOVED}")
+
+
 def merge_batch(stored: DataFrame, batch: DataFrame, key: str, columns: list[FieldSpec],
                 unique: bool = False) -> DataFrame:
     """Apply a typed batch to stored rows: the new table, one row per key.
@@ -149,9 +157,8 @@ def merge_batch(stored: DataFrame, batch: DataFrame, key: str, columns: list[Fie
     out = [Y.quote_ident(c.name) for c in unique_columns(columns)] + LINEAGE
     touched = batch.selectExpr(f"{k} AS _touched_key")
     untouched = rows.join(touched, F.col(k) == F.col("_touched_key"), "left_anti")
-    best = survivors(batch, key, columns, deletes_first=True)
-    kept = best.filter(f"NOT coalesce({ACTION} = 'D', false)")
-    return untouched.selectExpr(*out).unionByName(kept.selectExpr(*out))
+    kept = key_changes(batch, key, columns).filter(f"NOT {REMOVED}").drop(REMOVED)
+    return untouched.selectExpr(*out).unionByName(kept)
 
 
 def apply_deletes(stored: DataFrame, batch: DataFrame, key: str, columns: list[FieldSpec]) -> DataFrame:
