@@ -174,9 +174,7 @@ def reject_null_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def type_cast_failures(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    scan = DL.scan_delimited(lake.landing_files, lake.file_lines, lake.good)
-    cols = DL.delivery_columns(lake.landing_files, lake.file_lines, lake.good)
-    return DL.type_cast_failures(scan, cols)
+    return DL.type_cast_failures(lake.landing_files, lake.file_lines, lake.good)
 
 
 def declared_limit_violations(spark: SparkSession, root: str) -> DataFrame:

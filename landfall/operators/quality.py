@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,61 +94,30 @@ def orphan_manufacturer_models(models: DataFrame, companies: DataFrame) -> DataF
 def late_deliveries(landing_files: DataFrame) -> DataFrame:
     """Deliveries that arrived after a newer delivery of the same table had arrived.
 
-    The deliveries of one table (one row each, not their lines) form one group
-    for a Fenwick-tree count in pandas; a pure join would emit every pair.
+    Deliveries are numbered in their order. Of two numbers, the larger has a 1 at
+    the highest binary digit where they differ. So for every digit, among numbers
+    that agree above it, those with a 0 count the ones with a 1 that arrived
+    earlier: a running sum for each digit, where a join would emit every pair.
     """
-
-    def newer_arrivals(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Per table: for each delivery, later-stamped deliveries that arrived earlier.
-
-        Deliveries are sorted by stamp; walking from the newest, a Fenwick tree
-        over arrival ranks counts earlier arrivals among the newer ones, in
-        O(n log n) for the table's n deliveries. Defined here so that it is
-        shipped to the Python workers by value.
-        """
-        pdf = pdf.sort_values("order_rank").reset_index(drop=True)
-        arrivals = pdf["arrived_us"].to_numpy()
-        ranks = np.searchsorted(np.unique(arrivals), arrivals)
-        size = int(ranks.max()) + 2 if len(ranks) else 1
-        tree = np.zeros(size, dtype=np.int64)
-        counts = np.zeros(len(pdf), dtype=np.int64)
-        for i in range(len(pdf) - 1, -1, -1):
-            r = int(ranks[i])
-            total, j = 0, r
-            while j > 0:
-                total += tree[j]
-                j -= j & -j
-            counts[i] = total
-            j = r + 1
-            while j < size:
-                tree[j] += 1
-                j += j & -j
-        pdf["newer_count"] = counts
-        return pdf[pdf["newer_count"] > 0][["app", "delivery", "newer_count"]]
-
     files = landing_only(landing_files)
-    deliveries = files.groupBy("app", "delivery").agg(F.min("modified_at").alias("arrived_at"))
     tokens = F.split(F.col("delivery"), "_", -1)
-    named = deliveries.filter(F.size(tokens) >= 4).select(
-        "app", "delivery", "arrived_at",
-        F.regexp_replace(F.get(tokens, F.lit(1)), "-", "").alias("table"),
-        F.get(tokens, F.lit(2)).alias("_date"),
-        F.get(tokens, F.lit(3)).alias("_hour"),
-        F.get(tokens, F.size(tokens) - 1).alias("_version"),
-    )
-    ranked = named.withColumn(
-        "order_rank",
-        F.dense_rank().over(
-            Window.partitionBy("app", "table").orderBy(*TM.delivery_order_columns(F.col("_date"), F.col("_hour"),
-                                                F.col("_version"), F.col("delivery")))
-        ),
-    ).withColumn("arrived_us", F.unix_micros(F.col("arrived_at")))
-    late = ranked.select("app", "table", "delivery", "order_rank", "arrived_us").groupBy(
-        "app", "table"
-    ).applyInPandas(newer_arrivals, "app string, delivery string, newer_count long")
-    return late.join(deliveries, ["app", "delivery"]).select(
-        "app", "delivery", "arrived_at", F.col("newer_count").cast("bigint")
-    )
+    named = files.groupBy("app", "delivery").agg(F.min("modified_at").alias("arrived_at")).filter(
+        (F.size(tokens) >= 4) & F.col("arrived_at").isNotNull()
+    ).withColumn("table", F.regexp_replace(F.get(tokens, F.lit(1)), "-", ""))
+    order = TM.delivery_order_columns(F.get(tokens, F.lit(2)), F.get(tokens, F.lit(3)),
+                                      F.get(tokens, F.size(tokens) - 1), F.col("delivery"))
+    sizes = named.groupBy("app", "table").agg(F.floor(F.log2(F.count("*"))).cast("int").alias("top_digit"))
+    numbered = named.withColumn(
+        "number", F.row_number().over(Window.partitionBy("app", "table").orderBy(*order)) - 1
+    ).join(sizes, ["app", "table"])
+    digits = numbered.select(
+        "*", F.unix_micros("arrived_at").alias("arrived"), F.explode(F.sequence(F.lit(0), "top_digit")).alias("digit")
+    ).selectExpr("*", "shiftright(number, digit) & 1 AS one", "shiftright(number, digit + 1) AS above")
+    earlier = Window.partitionBy("app", "table", "digit", "above").orderBy("arrived").rangeBetween(
+        Window.unboundedPreceding, -1)
+    newer = F.when(F.col("one") == 0, F.sum("one").over(earlier))
+    return digits.withColumn("newer", newer).groupBy("app", "delivery", "arrived_at").agg(
+        F.coalesce(F.sum("newer"), F.lit(0)).alias("newer_count")).filter("newer_count > 0")
 
 
 # Reference SQL (DuckDB) over the input tables, as views under their names.

@@ -167,19 +167,23 @@ def null_key_lines(landing_files: DataFrame, file_lines: DataFrame,
     ).select("file_id", "line_no", "delivery", "key_column", "text")
 
 
-def type_cast_failures(scan: DataFrame, columns: DataFrame) -> DataFrame:
-    """Non-empty values of numeric columns that do not parse as their lake type."""
-    types = columns.select("delivery", "ordinal", "lake_type").filter(
+def type_cast_failures(landing_files: DataFrame, file_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Non-empty values of numeric columns that do not parse as their lake type.
+
+    Only the numeric columns of a line's own delivery become rows.
+    """
+    numeric = delivery_columns(landing_files, file_lines, deliveries).filter(
         F.col("lake_type").isin(*Y.NUMERIC_LAKE_TYPES)
-    )
-    values = scan.filter(F.col("value").isNotNull() & (F.col("value") != F.lit(""))).join(
-        types, ["delivery", "ordinal"]
-    )
+    ).groupBy("app", "delivery").agg(
+        F.collect_list(F.struct("ordinal", "column_name", "lake_type")).alias("numeric"))
+    lines = split_lines(raw_lines(landing_files, file_lines, deliveries)).join(numeric, ["app", "delivery"])
+    values = lines.select("file_id", "line_no", "fields", F.inline("numeric")).withColumn(
+        "value", T.null_token(T.field(F.col("fields"), F.col("ordinal"))))
     parsed = F.lit(None)
     for lake in Y.NUMERIC_LAKE_TYPES:
         parsed = F.when(F.col("lake_type") == F.lit(lake),
                         Y.text_to_lake(F.col("value"), lake).cast("string")).otherwise(parsed)
-    return values.filter(parsed.isNull()).select(
+    return values.filter((F.col("value") != F.lit("")) & parsed.isNull()).select(
         "file_id", "line_no", "column_name", "lake_type", "value"
     )
 
