@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from landfall import jobs
@@ -82,7 +83,8 @@ def test_stream_ingest_loads_each_delivery_once(spark, small):
     assert len(names) == len(set(names))
 
 
-def test_routing_copies_every_file_whole(spark, small, tmp_path):
+@pytest.mark.parametrize("sizes", [{}, {"large_file": 2000, "piece_lines": 7}])
+def test_routing_copies_every_file_whole(spark, small, tmp_path, sizes):
     from landfall.sinks.files import copy_deliveries
     from landfall.sources.landing import landing_only, latest_per_path
 
@@ -90,7 +92,7 @@ def test_routing_copies_every_file_whole(spark, small, tmp_path):
     routes = G.route(lake.landing_files, lake.gate)
     out = tmp_path / "areas"
     copies = {r["target"]: r["lines"] for r in copy_deliveries(
-        lake.landing_files, lake.file_lines, routes, str(out)).collect()}
+        lake.landing_files, lake.file_lines, routes, str(out), **sizes).collect()}
     files = latest_per_path(landing_only(lake.landing_files)).join(routes, ["app", "delivery"])
     expected = {f"{out}/{r['area']}/{r['app']}/{r['delivery']}/{r['file_name']}": r["file_id"]
                 for r in files.collect()}
@@ -100,6 +102,7 @@ def test_routing_copies_every_file_whole(spark, small, tmp_path):
                  .orderBy("line_no").collect()]
         with open(target, encoding="utf-8", newline="") as fh:
             assert fh.read() == "".join(line + "\n" for line in lines)
+        assert copies[target] == len(lines)
     assert not [p for p in out.rglob("*") if p.name.endswith(".partial")]
 
 
