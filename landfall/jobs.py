@@ -146,16 +146,16 @@ def gate_stage_report(spark: SparkSession, root: str, run_time: str = DEFAULT_RU
 
 def scan_delimited(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return DL.scan_delimited(lake.landing_files, lake.file_lines, lake.good)
+    return DL.scan_delimited(lake.landing_files, lake.file_lines, lake.good, lake.descriptors)
 
 
 def malformed_data_lines(spark: SparkSession, root: str) -> DataFrame:
     """Malformed lines; the offending lines are also written, unchanged, to a rejects table."""
     lake = Lake(spark, root)
-    bad = DL.malformed_lines(lake.landing_files, lake.file_lines, lake.good)
+    bad = DL.malformed_lines(lake.landing_files, lake.file_lines, lake.good, lake.descriptors)
     path = f"{run_folder(spark, 'malformed')}/rejects/malformed_lines"
-    bad.select("file_id", "line_no", "delivery", "line").write.parquet(path)
-    return bad.select("file_id", "line_no", "delivery", "field_count", "expected_count")
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path).select("file_id", "line_no", "delivery", "field_count", "expected_count")
 
 
 def unknown_action_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +166,7 @@ def unknown_action_lines(spark: SparkSession, root: str) -> DataFrame:
 def reject_null_keys(spark: SparkSession, root: str) -> DataFrame:
     """Lines without a key value; they are also written to a rejects table."""
     lake = Lake(spark, root)
-    rejected = DL.null_key_lines(lake.landing_files, lake.file_lines, lake.good)
+    rejected = DL.null_key_lines(lake.landing_files, lake.file_lines, lake.good, lake.descriptors)
     path = f"{run_folder(spark, 'null-keys')}/rejects/null_keys"
     rejected.write.parquet(path)
     return spark.read.parquet(path).select("file_id", "line_no", "delivery", "key_column")
@@ -174,7 +174,7 @@ def reject_null_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def type_cast_failures(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return DL.type_cast_failures(lake.landing_files, lake.file_lines, lake.good)
+    return DL.type_cast_failures(lake.landing_files, lake.file_lines, lake.good, lake.descriptors)
 
 
 def declared_limit_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +201,7 @@ def sample_change_lines(spark: SparkSession, root: str) -> DataFrame:
 def _equipment_keys(lake: Lake) -> DataFrame:
     """Key field (own_resource_uuid) of every line of the good EQPHYS deliveries."""
     good = lake.good_of(TB.STORED_APP, EQUIPMENT_TOKEN)
-    cols = DL.delivery_columns(lake.landing_files, lake.file_lines, good).filter(
+    cols = DL.delivery_columns(lake.landing_files, lake.file_lines, good, lake.descriptors).filter(
         F.col("column_name") == F.lit(EQUIPMENT_KEY)
     ).groupBy("app", "delivery").agg(F.min("ordinal").alias("key_ordinal"))
     lines = DL.split_lines(DL.raw_lines(lake.landing_files, lake.file_lines, good))
@@ -226,7 +226,7 @@ def approx_top_changed_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_keys_per_delivery(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    keyed = DL.keyed_lines(lake.landing_files, lake.file_lines, lake.good)
+    keyed = DL.keyed_lines(lake.landing_files, lake.file_lines, lake.good, lake.descriptors)
     return AP.distinct_per_group(keyed, ["app", "delivery"], "key_value")
 
 
@@ -288,7 +288,7 @@ def schema_conform(spark: SparkSession, root: str) -> DataFrame:
     """Every good model change line projected onto the stored asset_models schema."""
     lake = Lake(spark, root)
     good = lake.good_of(TB.STORED_APP, MODEL_TOKEN)
-    cols = DL.delivery_columns(lake.landing_files, lake.file_lines, good)
+    cols = DL.delivery_columns(lake.landing_files, lake.file_lines, good, lake.descriptors)
     positions = cols.groupBy("app", "delivery", "column_name").agg(F.min("ordinal").alias("pos"))
     by_name = positions.groupBy("app", "delivery").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "pos"))).alias("pos_of")

@@ -87,10 +87,15 @@ def already_loaded_violations(landing_files: DataFrame) -> DataFrame:
     )
 
 
-def descriptor_type_violations(landing_files: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """Stage 4: every file of a delivery whose descriptor declares a refused type."""
+def descriptor_type_violations(landing_files: DataFrame, file_lines: DataFrame,
+                               scan: DataFrame | None = None) -> DataFrame:
+    """Stage 4: every file of a delivery whose descriptor declares a refused type.
+
+    ``scan`` is a descriptor catalog already at hand (``descriptor_scan``).
+    """
     files = landing_only(landing_files)
-    scan = D.descriptor_scan(landing_files, file_lines)
+    if scan is None:
+        scan = D.descriptor_scan(landing_files, file_lines)
     refused = (
         scan.filter(~Y.is_allowed_type(F.col("source_type")))
         .select("file_id")
@@ -103,14 +108,14 @@ def descriptor_type_violations(landing_files: DataFrame, file_lines: DataFrame)
     )
 
 
-def stage_violations(landing_files: DataFrame, file_lines: DataFrame,
-                     registry_lines: DataFrame) -> DataFrame:
+def stage_violations(landing_files: DataFrame, file_lines: DataFrame, registry_lines: DataFrame,
+                     scan: DataFrame | None = None) -> DataFrame:
     """All failures of stages 1 to 4: one row per (file, failed stage)."""
     parts = [
         (1, file_name_violations(landing_files, registry_lines)),
         (2, file_pair_violations(landing_files)),
         (3, already_loaded_violations(landing_files)),
-        (4, descriptor_type_violations(landing_files, file_lines)),
+        (4, descriptor_type_violations(landing_files, file_lines, scan)),
     ]
     out = None
     for stage, df in parts:
@@ -119,12 +124,12 @@ def stage_violations(landing_files: DataFrame, file_lines: DataFrame,
     return out
 
 
-def gate_files(landing_files: DataFrame, file_lines: DataFrame,
-               registry_lines: DataFrame) -> DataFrame:
+def gate_files(landing_files: DataFrame, file_lines: DataFrame, registry_lines: DataFrame,
+               scan: DataFrame | None = None) -> DataFrame:
     """Each landing file's first failing stage and its delivery's verdict."""
     files = landing_only(landing_files)
     first = (
-        stage_violations(landing_files, file_lines, registry_lines)
+        stage_violations(landing_files, file_lines, registry_lines, scan)
         .groupBy("file_id")
         .agg(F.min(F.struct("stage", "error_code")).alias("_first"))
     )

@@ -56,28 +56,23 @@ def hierarchy_roots(companies: DataFrame, folder: str) -> DataFrame:
         F.col("parent").isNull().alias("done"),
     )
     state = _persist(state, folder, 0)
+    # Only companies still on their way are joined and written again.
+    moving = ~F.col("done") & (F.col("dist") <= n_nodes)
+    settled, live = state.filter(~moving), state.filter(moving)
     step = 0
-    while True:
+    while live.limit(1).count() > 0:
         step += 1
-        nxt = state.select(
-            F.col("node").alias("t_node"), F.col("ptr").alias("t_ptr"),
-            F.col("dist").alias("t_dist"), F.col("done").alias("t_done"),
-        )
-        joined = state.join(nxt, state["ptr"] == nxt["t_node"], "left")
-        target_is_root = F.col("t_ptr").isNull()
-        active = ~F.col("done") & (F.col("dist") <= n_nodes)
-        state = joined.select(
+        targets = settled.unionByName(live).select(
+            F.col("node").alias("t_node"), F.col("ptr").alias("t_ptr"), F.col("dist").alias("t_dist"))
+        at_root = F.col("t_ptr").isNull()
+        moved = _persist(live.join(targets, F.col("ptr") == F.col("t_node")).select(
             "node",
-            F.when(active & ~target_is_root, F.col("t_ptr")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(active & ~target_is_root, F.col("dist") + F.col("t_dist"))
-            .otherwise(F.col("dist")).alias("dist"),
-            (F.col("done") | (active & target_is_root)).alias("done"),
-        )
-        state = _persist(state, folder, step)
-        remaining = state.filter(~F.col("done") & (F.col("dist") <= n_nodes)).limit(1).count()
-        if remaining == 0:
-            break
-    return state.select(
+            F.coalesce("t_ptr", "ptr").alias("ptr"),
+            F.when(at_root, F.col("dist")).otherwise(F.col("dist") + F.col("t_dist")).alias("dist"),
+            at_root.alias("done"),
+        ), folder, step)
+        settled, live = settled.unionByName(moved.filter(~moving)), moved.filter(moving)
+    return settled.select(
         F.col("node").alias("company_uuid"),
         F.when(F.col("done"), F.coalesce(F.col("ptr"), F.col("node"))).alias("root_uuid"),
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),

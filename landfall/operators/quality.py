@@ -70,7 +70,8 @@ def duplicate_stored_keys(tables: dict[str, DataFrame]) -> DataFrame:
         copies = df.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("copies")).filter(
             F.col("copies") > 1
         )
-        versions = df.distinct().groupBy(F.col(key).alias("key")).agg(F.count("*").alias("versions"))
+        repeated = df.join(copies, F.col(key) == F.col("key"), "left_semi")
+        versions = repeated.distinct().groupBy(F.col(key).alias("key")).agg(F.count("*").alias("versions"))
         part = copies.join(versions, "key").select(
             F.lit(table).alias("table_name"), "key", "copies", "versions"
         )

@@ -53,7 +53,7 @@ class Lake:
     def gate(self) -> DataFrame:
         """Gate verdict of every landing file; one row per listed file, kept in memory
         because most jobs start from it (recomputed from its inputs if lost)."""
-        return G.gate_files(self.landing_files, self.file_lines, self.registry_lines).cache()
+        return G.gate_files(self.landing_files, self.file_lines, self.registry_lines, self.descriptors).cache()
 
     @cached_property
     def descriptors(self) -> DataFrame:

@@ -79,10 +79,10 @@ def delivery_columns(landing_files: DataFrame, file_lines: DataFrame,
     )
 
 
-def delivery_layout(landing_files: DataFrame, file_lines: DataFrame,
-                    deliveries: DataFrame | None = None) -> DataFrame:
+def delivery_layout(landing_files: DataFrame, file_lines: DataFrame, deliveries: DataFrame | None = None,
+                    scan: DataFrame | None = None) -> DataFrame:
     """One row per delivery: its column names in order, their count, and its key guess."""
-    cols = delivery_columns(landing_files, file_lines, deliveries)
+    cols = delivery_columns(landing_files, file_lines, deliveries, scan)
     lowered = F.lower(F.col("column_name"))
     is_key = lowered.contains("name") | lowered.contains("id")
     return cols.groupBy("app", "delivery").agg(
@@ -102,10 +102,10 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_delimited(landing_files: DataFrame, file_lines: DataFrame,
-                   deliveries: DataFrame) -> DataFrame:
+def scan_delimited(landing_files: DataFrame, file_lines: DataFrame, deliveries: DataFrame,
+                   scan: DataFrame | None = None) -> DataFrame:
     """One row per (data line, descriptor column) with the field text of that column."""
-    layout = delivery_layout(landing_files, file_lines, deliveries).select(
+    layout = delivery_layout(landing_files, file_lines, deliveries, scan).select(
         "app", "delivery", "columns"
     )
     lines = split_lines(raw_lines(landing_files, file_lines, deliveries))
@@ -122,10 +122,10 @@ def scan_delimited(landing_files: DataFrame, file_lines: DataFrame,
     )
 
 
-def malformed_lines(landing_files: DataFrame, file_lines: DataFrame,
-                    deliveries: DataFrame) -> DataFrame:
+def malformed_lines(landing_files: DataFrame, file_lines: DataFrame, deliveries: DataFrame,
+                    scan: DataFrame | None = None) -> DataFrame:
     """Data lines whose field count differs from the descriptor's columns plus the action."""
-    layout = delivery_layout(landing_files, file_lines, deliveries).select(
+    layout = delivery_layout(landing_files, file_lines, deliveries, scan).select(
         "app", "delivery", "column_count"
     )
     lines = raw_lines(landing_files, file_lines, deliveries)
@@ -147,10 +147,10 @@ def unknown_action_lines(landing_files: DataFrame, file_lines: DataFrame,
     )
 
 
-def keyed_lines(landing_files: DataFrame, file_lines: DataFrame,
-                deliveries: DataFrame) -> DataFrame:
+def keyed_lines(landing_files: DataFrame, file_lines: DataFrame, deliveries: DataFrame,
+                scan: DataFrame | None = None) -> DataFrame:
     """Data lines of deliveries that have a key guess, with the key field's value."""
-    layout = delivery_layout(landing_files, file_lines, deliveries).filter(
+    layout = delivery_layout(landing_files, file_lines, deliveries, scan).filter(
         F.col("key_column").isNotNull()
     ).select("app", "delivery", "key_column", "key_ordinal")
     lines = split_lines(raw_lines(landing_files, file_lines, deliveries))
@@ -159,20 +159,21 @@ def keyed_lines(landing_files: DataFrame, file_lines: DataFrame,
     )
 
 
-def null_key_lines(landing_files: DataFrame, file_lines: DataFrame,
-                   deliveries: DataFrame) -> DataFrame:
+def null_key_lines(landing_files: DataFrame, file_lines: DataFrame, deliveries: DataFrame,
+                   scan: DataFrame | None = None) -> DataFrame:
     """Data lines with no key value (``\\N`` or a short line); an empty key is a key."""
-    return keyed_lines(landing_files, file_lines, deliveries).filter(
+    return keyed_lines(landing_files, file_lines, deliveries, scan).filter(
         F.col("key_value").isNull()
     ).select("file_id", "line_no", "delivery", "key_column", "text")
 
 
-def type_cast_failures(landing_files: DataFrame, file_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+def type_cast_failures(landing_files: DataFrame, file_lines: DataFrame, deliveries: DataFrame,
+                       scan: DataFrame | None = None) -> DataFrame:
     """Non-empty values of numeric columns that do not parse as their lake type.
 
     Only the numeric columns of a line's own delivery become rows.
     """
-    numeric = delivery_columns(landing_files, file_lines, deliveries).filter(
+    numeric = delivery_columns(landing_files, file_lines, deliveries, scan).filter(
         F.col("lake_type").isin(*Y.NUMERIC_LAKE_TYPES)
     ).groupBy("app", "delivery").agg(
         F.collect_list(F.struct("ordinal", "column_name", "lake_type")).alias("numeric"))
