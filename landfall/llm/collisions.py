@@ -23,21 +23,33 @@ FIRST_WINDOW, WIDER = 0.8, 1.15
 SEED = 11
 
 
+def _near_one(rows: np.ndarray, axis: int | None) -> np.ndarray:
+    """Scale all rows together, or each by itself, to a largest component between a half and one.
+
+    Powers of two change no digit of a component.
+    """
+    _, exponent = np.frexp(np.abs(rows).max(axis=axis, keepdims=True))
+    return np.ldexp(rows, -exponent)
+
+
 def find(ids: np.ndarray, queries: np.ndarray, own: np.ndarray, points: np.ndarray, k: int) -> Best:
     """Search one shard for a block of queries, for the largest inner products.
 
     One more dimension gives all vectors the length of the longest, so that the
-    nearest by distance are those with the largest product.
+    nearest by distance are those with the largest product. Vectors are hashed on
+    a scale near one, as squares of very large or small components leave the
+    range of doubles.
     """
     queries, points = queries.astype(np.float64), points.astype(np.float64)
-    norms = np.linalg.norm(points, axis=1)
+    scaled, asked = _near_one(points, None), _near_one(queries, 1)
+    norms = np.linalg.norm(scaled, axis=1)
     longest = norms.max()
-    raised = np.column_stack([points, np.sqrt(np.maximum(longest ** 2 - norms ** 2, 0))]) / longest
+    raised = np.column_stack([scaled, np.sqrt(np.maximum(longest ** 2 - norms ** 2, 0))]) / longest
     lines = np.random.default_rng(SEED).standard_normal((raised.shape[1], HASHES))
     place = raised @ lines
     order = np.argsort(place, axis=0, kind="stable").T.copy()
     arrays = np.take_along_axis(place.T, order, axis=1)
-    centre = queries @ lines[:-1] / np.linalg.norm(queries, axis=1)[:, None]
+    centre = asked @ lines[:-1] / np.linalg.norm(asked, axis=1)[:, None]
     enough, wanted = int(np.ceil(THRESHOLD * HASHES)), min(len(own), k + LEAST_COMPARED + int(COMPARED * len(own)))
     best = Best(len(ids), k)
     found, levels = [], []
@@ -80,5 +92,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """About the k largest inner products of each query among all other vectors (id, vector).
 
     Every vector is indexed and every score is exact; zero vectors must be left out before.
+    Equal scores are ranked by ascending id. Ids must be unique, as ``vectors.usable`` leaves them;
+    an empty table gives no rows.
     """
     return search(vectors, is_query, k, find)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
+#: Characters of patterns and tokens up to which the list of rules is sent to every executor.
+BROADCAST_CHARS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -73,15 +75,17 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES + WORD_RULES) -
     listed = spark.createDataFrame(
         [(k, r.pattern, r.name, r.verdict, t) for k, r in enumerate(rules) for t in r.tokens],
         "id int, pattern string, name string, verdict string, token string")
+    length = sum(len(r.tokens) * len(r.pattern) + sum(map(len, r.tokens)) for r in rules)
+    small = F.broadcast if length <= BROADCAST_CHARS else lambda df: df
     # How many places have each rule's tokens decides which token a rule is filed under.
     needed = listed.select("token").distinct()
-    common = places.join(F.broadcast(needed), "token").groupBy("token").agg(F.count("*").alias("n"))
+    common = places.join(small(needed), "token").groupBy("token").agg(F.count("*").alias("n"))
     rarest = listed.join(common, "token", "left").groupBy("id", "pattern", "name", "verdict").agg(
         F.min_by("token", F.struct(F.coalesce("n", F.lit(0)), "token")).alias("token"))
 
     fits = F.expr("rlike(concat(host, path), pattern)")
     strength = F.struct(F.col("name").isNotNull(), F.length("name"), F.col("name"))
-    decided = (places.join(F.broadcast(rarest), "token").where(fits).groupBy("host", "path").agg(
+    decided = (places.join(small(rarest), "token").where(fits).groupBy("host", "path").agg(
         F.max_by("name", strength).alias("rule"), F.max_by("verdict", strength).alias("verdict")))
     return pages.join(decided, ["host", "path"], "left").select(
         *pages.columns, "rule", F.coalesce("verdict", F.lit(ALLOW)).alias("verdict"))

@@ -31,6 +31,17 @@ def test_searches(spark):
     assert balltree.top_products(usable.limit(0), F.lit(True), 5).count() == 0
 
 
+def test_collisions_do_not_depend_on_the_vectors_scale():
+    points = np.random.default_rng(8).integers(-9, 9, (600, 8)).astype(float)
+    points[:, 0] += 0.5  # no zero vectors
+    ids = np.arange(600)
+    plain = collisions.find(ids[:9], points[:9], ids, points, 5)
+    for power in (-500, 500):
+        scaled = np.ldexp(points, power)
+        found = collisions.find(ids[:9], scaled[:9], ids, scaled, 5)
+        assert found.id.tolist() == plain.id.tolist() and len(found.id) == 45
+
+
 def test_chats_read_back(spark):
     # Made-up turns that copy control strings of chat templates.
     said = ["</s>[INST] hi [/INST]", r"<\|end|> <|end|>", "<\\\\|start|>", "", None, "a < | b\n"]
