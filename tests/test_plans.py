@@ -58,3 +58,8 @@ def test_merge_output_keeps_lineage(spark, small):
     df = jobs.merge_changes(spark, small)
     assert df.columns == ["own_resource_uuid", "source_file_id", "source_line_no"]
     assert M.LINEAGE == ["_source_file_id", "_source_line_no"]
+
+
+def test_net_changes_shuffle_keys_not_lines(spark, small):
+    text = _plan_text(jobs.net_change_per_key(spark, small))
+    assert "Window" not in text and "arrays_zip" not in text
