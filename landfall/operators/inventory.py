@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def smallest_rows(table: DataFrame, key: str) -> DataFrame:
-    """One row per non-null key: the smallest, column by column in table order, nulls last."""
-    ordered = [x for c in table.columns for x in (F.col(c).isNull().alias(f"_{c}"), F.col(c))]
-    return table.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
-        F.min(F.struct(*ordered)).alias("row")).select(*(F.col("row")[c].alias(c) for c in table.columns))
+    """One row per non-null key: the smallest, column by column in table order, nulls last.
+
+    Rows are shuffled once, as they are, and stay partitioned by the key, so a join on it moves none again.
+    """
+    own = Window.partitionBy(key).orderBy(*(F.col(c).asc_nulls_last() for c in table.columns))
+    return table.filter(F.col(key).isNotNull()).repartition(F.col(key)).withColumn(
+        "_place", F.row_number().over(own)).where("_place = 1").drop("_place")
 
 
 def equipment_inventory(equipment: DataFrame, models: DataFrame, companies: DataFrame,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from landfall import jobs
 from landfall.operators import merge as M
+from landfall.operators.inventory import smallest_rows
 from landfall.plans import replay as RY
 from landfall.plans.deliveries import Lake, plan
 from landfall.sinks.store import TableStore
@@ -63,3 +64,12 @@ def test_merge_output_keeps_lineage(spark, small):
 def test_net_changes_shuffle_keys_not_lines(spark, small):
     text = _plan_text(jobs.net_change_per_key(spark, small))
     assert "Window" not in text and "arrays_zip" not in text
+
+
+def test_field_changes_shuffle_stored_rows_and_lines_once(spark, small):
+    stored = TB.read_table(spark, small, TB.EQUIPMENT)
+    keys = stored.select("own_resource_uuid").distinct().hint("merge")
+    text = _plan_text(smallest_rows(stored, "own_resource_uuid").join(keys, "own_resource_uuid"))
+    assert text.count("Exchange hashpartitioning") == 2  # one for each side of the join
+    changes = jobs.field_change_log(spark, small)._jdf.queryExecution().analyzed().toString()
+    assert "map<" not in changes and "places" not in changes  # no line carries its layout's column names
