@@ -123,3 +123,8 @@ def test_delimited_sink_refuses_separator_and_line_breaks(spark, tmp_path):
     ok = spark.createDataFrame([("a", None), ("", 2)], "s string, n int")
     ST.write_delimited(ok, str(tmp_path / "ok"))
     assert sorted(r[0] for r in ST.read_lines(spark, str(tmp_path / "ok")).collect()) == [";2", "a;\\N"]
+
+
+@pytest.mark.parametrize("lake", ["INT", "SMALLINT", "BIGINT", "FLOAT", "DOUBLE"])
+def test_each_number_is_matched_once(lake):
+    assert Y.text_to_lake_sql("v", lake).count("regexp_extract") == 1
