@@ -61,7 +61,7 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
     """Per document: set size, a 128-bit hash of the set, the packed signature and its band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE_BYTES):
             sets, ends = shingle_sets(batch.column("text"), width)
             sizes = np.diff(ends)
             low = minima(sets, ends)
@@ -101,7 +101,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     """The pairs (a, b) whose texts' full shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_a"):
+        for batch in slices(batches, "text_a", SMALL_SLICE_BYTES):
             (left, l_ends), (right, r_ends) = (shingle_sets(batch.column(c), width) for c in ("text_a", "text_b"))
             linked = []
             for i in range(len(batch)):
