@@ -6,8 +6,8 @@ their similarity by bit counts, and the full sets decide. A bucket's classes
 first meet its hub, the member with the fullest buckets: of one text and its many
 copies that is the text itself. Wherever a bucket still holds several components,
 all its pairs between them are compared, in blocks of bounded size. Shingles that
-no other text holds bound what two texts can share, which rules out most pairs.
-Those left whose signatures are near enough are decided, the nearest first, until
+no other text holds, and outlines of the sets, bound what two texts can share, which
+rules out nearly all pairs under the threshold while they are joined. Those left whose signatures are near enough are decided, the nearest first, until
 none is left that could join two components.
 """
 
@@ -31,6 +31,8 @@ BANDS, ROWS, BITS = 32, 4, 2
 HASHES = BANDS * ROWS
 #: Estimates vary by 0.04 around the truth; candidates this far below are left out.
 MARGIN = 0.2
+#: Bits of a set's outline. Sets of a few hundred shingles leave most of them free, so that few shingles hide.
+OUTLINE = 2048
 #: Members on each side of a block in which a bucket's signatures are compared.
 BLOCK = 512
 #: Pairs whose full texts are compared at a time; links found drop others of the same components.
@@ -134,6 +136,33 @@ def unshared(texts: DataFrame, width: int) -> DataFrame:
     return held.where("n = 1").groupBy("node").agg(F.count("*").alias("alone")).join(single, "node", "left_semi")
 
 
+def outlines(texts: DataFrame, width: int) -> DataFrame:
+    """Per node with one text (node, text): ``outline``, with a bit set for each shingle, and its number of ``ones``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=SMALL_SLICE_BYTES):
+            sets, ends = shingle_sets(batch.column("text"), width)
+            bits = np.zeros((len(batch), OUTLINE), np.uint8)
+            bits[np.repeat(np.arange(len(batch)), np.diff(ends)), (sets % np.uint64(OUTLINE)).astype(np.int64)] = 1
+            packed = np.packbits(bits, axis=1, bitorder="little").view(np.int64)
+            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * packed.shape[1], packed.ravel())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), lists, pa.array(bits.sum(axis=1, dtype=np.int64))], ["node", "outline", "ones"])
+
+    found = texts.select("node", "text").mapInArrow(run, "node long, outline array<long>, ones long")
+    return found.join(texts.groupBy("node").agg(F.count("*").alias("rows")).where("rows = 1"), "node", "left_semi")
+
+
+def most_common() -> Column:
+    """The most shingles that sides a and b of a pair can share; null if one has no outline.
+
+    A bit that only one side has stands for at least one shingle that the other lacks.
+    """
+    both = reduce(Column.__add__, (F.bit_count(F.get("outline_a", F.lit(k)).bitwiseAND(F.get("outline_b", F.lit(k))))
+                                   for k in range(OUTLINE // 64)))
+    return F.least(F.col("size_a") - F.col("ones_a"), F.col("size_b") - F.col("ones_b")) + both
+
+
 def _across(placed: DataFrame, side: Callable[..., DataFrame]) -> DataFrame:
     """Every pair of a bucket's members (a > b) from different components.
 
@@ -169,8 +198,9 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     banded = classes.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = written(banded.join(shared, "bucket"), "members")
-    texts = written(docs.withColumnRenamed("doc_id", "node").join(
-        members.select("node").distinct(), "node", "left_semi"), "texts")
+    # As a written table, its size is known: while it is small, no text is shuffled to find those of members.
+    nodes = written(members.select("node").distinct(), "nodes")
+    texts = written(docs.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi"), "texts")
     signatures = classes.select("node", "n_shingles", "signature", F.col("n_shingles").alias("common"))
     near = estimate(F.col("signature_a"), F.col("signature_b"))
     # Sets of too different sizes cannot share enough, nor those with too little in common with any.
@@ -192,11 +222,17 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     placed = written(placed.join(mixed.select("bucket"), "bucket"), "mixed")
-    alone = unshared(texts.join(placed.select("node").distinct(), "node", "left_semi"), width)
-    able = signatures.join(alone, "node", "left").withColumn(
+    crowded = texts.join(written(placed.select("node").distinct(), "nodes"), "node", "left_semi")
+    able = signatures.join(unshared(crowded, width), "node", "left").withColumn(
         "common", F.col("common") - F.coalesce("alone", F.lit(0))).where(100 * F.col("common") >= percent * F.col("n_shingles"))
-    placed = written(placed.join(able, "node"), "placed")
-    left = written(_across(placed, side).where(likely).select("a", "b", near.alias("near")).distinct(), "pairs")
+    placed = written(placed.join(able.join(outlines(crowded, width), "node", "left"), "node"), "placed")
+
+    def outlined(rows: DataFrame, name: str, *others: str) -> DataFrame:
+        return side(rows, name, *others, F.col("outline").alias(f"outline_{name}"), F.col("ones").alias(f"ones_{name}"))
+
+    enough = F.coalesce(
+        (100 + percent) * most_common() >= percent * (F.col("size_a") + F.col("size_b")), F.lit(True))
+    left = written(_across(placed, outlined).where(likely & enough).select("a", "b", near.alias("near")).distinct(), "pairs")
     turn = 0
     while count := left.count():
         if turn == 0:

@@ -102,6 +102,32 @@ def test_copies_that_resemble_only_their_original_are_all_linked(spark):
     assert minhash.near_duplicates(docs).where("component_id != 0").count() == 0
 
 
+def test_outlines_bound_what_two_texts_share(spark):
+    # Made-up texts: each changes ten places of one text, so that any two are near each other but under 80 %.
+    rng = np.random.default_rng(12)
+    texts = []
+    for i in range(40):
+        words = [f"w{k}" for k in range(200)]
+        for k in rng.choice(200, 10, replace=False):
+            words[k] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    texts += [texts[0] + " end", "", "one two"]
+    sets = [{tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if w else set() for w in map(str.split, texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    sized = minhash.outlines(docs, 5).join(spark.createDataFrame([(i, len(s)) for i, s in enumerate(sets)], "node long, size long"), "node")
+    side = lambda name: sized.select(*(F.col(c).alias(f"{c}_{name}") for c in sized.columns))
+    found = side("a").join(side("b"), F.col("node_a") > F.col("node_b")).select(
+        "node_a", "node_b", minhash.most_common().alias("most")).collect()
+    assert len(found) == 43 * 42 // 2
+    possible = 0
+    for r in found:
+        a, b = sets[r.node_a], sets[r.node_b]
+        assert r.most >= len(a & b)
+        possible += bool(a and b) and 180 * r.most >= 80 * (len(a) + len(b))
+    linked = sum(bool(a and b) and 100 * len(a & b) >= 80 * len(a | b) for i, a in enumerate(sets) for b in sets[:i])
+    assert 1 <= linked <= possible <= linked + 5
+
+
 def test_components_of_paths_stars_and_later_links(spark):
     rng = np.random.default_rng(3)
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 230)] + [(5, 5)]
