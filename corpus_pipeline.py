@@ -25,9 +25,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Rows without a doc_id can't be told apart and stay.
     """
-    kept = minhash.near_duplicates(docs).where("kept").select("doc_id")
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    found = minhash.near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    # Most documents are kept and come once. Only the others' ids are looked up, and only repeated rows compared.
+    others = written(found.where("not kept or rows > 1"), "others")
+    repeated = docs.join(others.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(others, "doc_id", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

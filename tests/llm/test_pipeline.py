@@ -45,6 +45,17 @@ def test_pipeline_keeps_mixes_and_encodes(spark, tmp_path):
         assert np.frombuffer(r.ids, "<u4").tolist() == [1, *library.encode(r.text), 2]
 
 
+def test_dropping_copies_shuffles_repeated_rows_only(spark):
+    rng = np.random.default_rng(10)
+    texts = [" ".join(rng.choice(COMMON, 40)) for _ in range(20)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (3, "another text"), (None, texts[4]), (None, None), (50, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter(set(rows) - {(50, texts[5])})
+    plan = kept._jdf.queryExecution().toString()
+    assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in plan.splitlines())
+
+
 def test_small_documents_make_up_for_a_long_one(spark):
     rows = [(i, "a", 7 + i % 5) for i in range(900)] + [(5000, "a", 3000), (5001, "b", 900), (5002, "b", 13)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
