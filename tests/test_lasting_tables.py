@@ -48,6 +48,8 @@ def test_daily_runs_continue_from_the_tables_of_earlier_runs(spark, medium, tmp_
     store = TableStore(later, storage)
     assert LoadLog(store).count == 3
     assert len(store.records("mart")) == 3
+    # Lines are staged once for all days of a call, and not at all if nothing is new.
+    assert len([n for n in os.listdir(storage) if n.startswith("raw-")]) == 2
 
     spark.sql("DROP DATABASE assetref CASCADE")
     names = store.attach()
